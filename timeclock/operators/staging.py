@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timeclock.policy import DEFAULT, Policy
 from timeclock.schemas import PUNCHES, RAW_PUNCH_FIELDS
 
 
-def punch_stage(raw: DataFrame, order_col: str, policy: Policy = DEFAULT, id_offset: DataFrame | None = None) -> DataFrame:
+def punch_stage(raw: DataFrame, order_col: str, policy: Policy = DEFAULT, id_base: Column | None = None) -> DataFrame:
     """Typed punches of the file source from raw lines.
 
-    ``order_col`` is a unique, line-ordered number and becomes ``id`` (plus the
-    single value of ``id_offset`` when given). Lines without a pid are dropped.
+    ``order_col`` is a unique, line-ordered number and becomes ``id``, plus
+    ``id_base`` when given (a scalar, such as the highest id already staged).
+    Lines without a pid are dropped.
     With ANSI casts a non-NULL datetime or pid that does not convert fails the
     job, so a bad file never half-loads. The code typed on the reader
     (``first_name``) is the employee code.
     """
     staged = raw.filter(F.col("pid").isNotNull())
     ident = F.col(order_col).cast("long")
-    if id_offset is not None:
-        staged = staged.crossJoin(F.broadcast(id_offset.select(F.col(id_offset.columns[0]).alias("__offset"))))
-        ident = ident + F.col("__offset")
+    if id_base is not None:
+        ident = ident + id_base
     out = staged.select(
         ident.alias("id"),
         F.to_timestamp_ntz(F.col("datetime"), F.lit(policy.csv_datetime_format)).alias("ts"),
@@ -36,9 +36,9 @@ def punch_stage(raw: DataFrame, order_col: str, policy: Policy = DEFAULT, id_off
     return out.select([F.col(f.name).cast(f.dataType) for f in PUNCHES.fields])
 
 
-def next_id_base(punches: DataFrame) -> DataFrame:
-    """One row, one column: the highest id present (0 when empty)."""
-    return punches.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("id_base"))
+def next_id_base(punches: DataFrame) -> Column:
+    """Scalar subquery: the highest id present, 0 when there is none."""
+    return punches.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("id_base")).scalar()
 
 
 def source_slice_replace(table: DataFrame, rows: DataFrame, source: str) -> DataFrame:

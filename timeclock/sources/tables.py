@@ -23,6 +23,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Tables a folder may lack; they start empty.
+OPTIONAL = {"identity_map"}
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a table written by a job, with the declared schema of ``name``."""
+    schema = TABLES[name]
+    df = spark.read.parquet(path)
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class Tables:
     """Named tables of one directory, each read on first use."""
 
@@ -33,7 +51,10 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.tables_dir, name)
+            if name in OPTIONAL and not _exists(self.spark, table_path(self.tables_dir, name)):
+                self._frames[name] = self.spark.createDataFrame([], TABLES[name])
+            else:
+                self._frames[name] = read_table(self.spark, self.tables_dir, name)
         return self._frames[name]
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
