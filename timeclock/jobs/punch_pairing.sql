@@ -12,5 +12,5 @@ WITH p AS (
     AND direction IN ('in', 'out')
 )
 SELECT i.person_id, i.day, i.k, i.id AS in_id, i.ts AS check_in, o.id AS out_id, o.ts AS check_out
-FROM k i LEFT JOIN k o ON o.direction = 'out' AND o.person_id = i.person_id AND o.day = i.day AND o.k = i.k
+FROM k i LEFT JOIN k o ON o.direction = 'out' AND o.person_id IS NOT DISTINCT FROM i.person_id AND o.day = i.day AND o.k = i.k
 WHERE i.direction = 'in'

@@ -73,7 +73,8 @@ def unmapped_punches(punches: DataFrame, identity_map: DataFrame, policy: Policy
         .agg(F.count(F.lit(1)).alias("punch_count"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
     mapped = identity_map.select("data_source", "person_id").distinct()
-    return devices.join(mapped, ["data_source", "person_id"], "left_anti")
+    same = (devices["data_source"] == mapped["data_source"]) & devices["person_id"].eqNullSafe(mapped["person_id"])
+    return devices.join(mapped, same, "left_anti")
 
 
 def identity_conflicts(identity_map: DataFrame) -> DataFrame:
