@@ -54,3 +54,12 @@ def staged_feed_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     first = run_staged_feed(spark, t, new_run_dir(spark, "staged-feed"))
     return run_staged_feed(spark, first.tables, new_run_dir(spark, "staged-feed")).attendance
+
+
+def raw_punch_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines that cannot be staged or paired, with the reason; written as their own table."""
+    from timeclock.plans.quarantine import quarantine_raw_lines
+
+    t = Tables(spark, tables_dir)
+    result = quarantine_raw_lines(t["raw_punches"], "record_no", new_run_dir(spark, "quarantine"))
+    return result.quarantined

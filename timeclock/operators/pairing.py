@@ -130,6 +130,7 @@ def employee_sessions(
     with_hours: bool,
     facility: str | None = None,
     policy: Policy = DEFAULT,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Fan local sessions out to their mapped employees and convert them to UTC.
 
@@ -150,4 +151,5 @@ def employee_sessions(
         "check_out",
         "worked_hours",
         "facility",
+        *keep,
     )
