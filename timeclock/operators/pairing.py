@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeclock.functions import hours_between, to_utc
+from timeclock.operators.ordering import with_positions
+from timeclock.session import ensure_checkpoint_dir
 from timeclock.policy import DEFAULT, Policy
 
 GROUP = ["data_source", "person_id", "day"]
@@ -50,15 +52,7 @@ def _out_token(policy: Policy):
     )
 
 
-def mark_kept(punches: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
-    """Add ``__collapsed`` and ``__leading_out`` flags over hour-filtered punches.
-
-    ``__collapsed`` is true when the next punch of the group in id order has
-    the same direction (NULL read as ''), so only the last punch of a run is
-    kept. ``__leading_out`` is true for the group's first punch by (ts, id)
-    when it is the source's exit token.
-    """
-    grouped = with_day(punches)
+def _flags_by_windows(grouped: DataFrame, policy: Policy) -> DataFrame:
     by_id = Window.partitionBy(*GROUP).orderBy("id")
     by_time = Window.partitionBy(*GROUP).orderBy("ts", "id")
     direction = F.coalesce(F.col("direction"), F.lit(""))
@@ -69,6 +63,76 @@ def mark_kept(punches: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     )
 
 
+def _neighbour(ordered: DataFrame, pos: str, step: int, cols: list[str], prefix: str) -> DataFrame:
+    """Attach columns of the row ``step`` positions away, by an equi-join on the unique position."""
+    other = ordered.select((F.col(pos) - F.lit(step)).alias(pos), *[F.col(c).alias(prefix + c) for c in cols])
+    return ordered.join(other, pos, "left")
+
+
+def _same_group(prefix: str):
+    cond = F.lit(True)
+    for c in GROUP:
+        cond = cond & F.col(c).eqNullSafe(F.col(prefix + c))
+    return cond
+
+
+def _flags_by_ranges(grouped: DataFrame, policy: Policy) -> DataFrame:
+    """The same flags as the windows, for groups too large for one task.
+
+    Rows get consecutive positions in (group, id) and in (group, ts, id)
+    order through range exchanges; the next and previous rows are then found
+    by equi-joins on the unique positions, which spread evenly over tasks.
+    """
+    direction = F.coalesce(F.col("direction"), F.lit(""))
+    by_id = with_positions(grouped.withColumn("__dir", direction), [*GROUP, "id"], "__pos_id")
+    nxt = _neighbour(by_id, "__pos_id", 1, [*GROUP, "__dir"], "__n_")
+    collapsed = _same_group("__n_") & (F.col("__n___dir") == F.col("__dir"))
+    flagged = nxt.withColumn("__collapsed", F.coalesce(collapsed, F.lit(False))).select(
+        *grouped.columns, "__collapsed"
+    )
+    by_time = with_positions(flagged, [*GROUP, "ts", "id"], "__pos_t")
+    prev = _neighbour(by_time, "__pos_t", -1, GROUP, "__p_")
+    first = ~F.coalesce(_same_group("__p_"), F.lit(False))
+    leading_out = first & F.coalesce(F.col("direction") == _out_token(policy), F.lit(False))
+    return prev.withColumn("__leading_out", leading_out).select(*grouped.columns, "__collapsed", "__leading_out")
+
+
+def hot_groups(grouped: DataFrame, policy: Policy = DEFAULT) -> DataFrame | None:
+    """Pairing groups with more than ``policy.hot_group_rows`` punches, or None when there are none.
+
+    The counts are combined map-side. Every hot group holds more than the
+    threshold, so the hot set is at most total / threshold rows and is
+    broadcast.
+    """
+    if policy.hot_group_rows is None:
+        return None
+    ensure_checkpoint_dir(grouped.sparkSession)
+    counts = grouped.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.filter((F.col("__n") > F.lit(policy.hot_group_rows)) & F.col("person_id").isNotNull() & F.col("data_source").isNotNull())
+    hot = hot.select(*GROUP).checkpoint(eager=True)
+    if hot.isEmpty():
+        return None
+    return F.broadcast(hot)
+
+
+def mark_kept(punches: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """Add ``__collapsed`` and ``__leading_out`` flags over hour-filtered punches.
+
+    ``__collapsed`` is true when the next punch of the group in id order has
+    the same direction (NULL read as ''), so only the last punch of a run is
+    kept. ``__leading_out`` is true for the group's first punch by (ts, id)
+    when it is the source's exit token. Ordinary groups use windows on one
+    shared partitioning; groups above the hot threshold use range positions.
+    """
+    grouped = with_day(punches)
+    hot = hot_groups(grouped, policy)
+    if hot is None:
+        return _flags_by_windows(grouped, policy)
+    normal = _flags_by_windows(grouped.join(hot, GROUP, "left_anti"), policy)
+    heavy = _flags_by_ranges(grouped.join(hot, GROUP, "left_semi"), policy)
+    return normal.unionByName(heavy)
+
+
 def punch_run_collapse(punches: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     """Hour-filtered punches minus those followed, in id order, by the same direction."""
     return mark_kept(punches, policy).filter(~F.col("__collapsed")).select(*punches.columns)
@@ -79,21 +143,49 @@ def leading_out_drop(punches: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     return mark_kept(punches, policy).filter(~F.col("__leading_out")).select(*punches.columns)
 
 
+def _number_by_windows(kept: DataFrame) -> DataFrame:
+    order = Window.partitionBy(*GROUP, "direction").orderBy("ts", "id")
+    return kept.withColumn("k", F.row_number().over(order).cast("long"))
+
+
+def _number_by_ranges(kept: DataFrame) -> DataFrame:
+    """k from consecutive positions in (group, direction, ts, id) order minus each run's first position.
+
+    The first positions form one row per hot group and direction, a set bounded
+    by the hot-group count, and are broadcast.
+    """
+    ordered = with_positions(kept, [*GROUP, "direction", "ts", "id"], "__pos_k")
+    starts = ordered.groupBy(*GROUP, "direction").agg(F.min("__pos_k").alias("__start"))
+    return (
+        ordered.join(F.broadcast(starts), [*GROUP, "direction"])
+        .withColumn("k", (F.col("__pos_k") - F.col("__start") + F.lit(1)).cast("long"))
+        .drop("__pos_k", "__start")
+    )
+
+
 def punch_pairing(punches: DataFrame, in_token: str, out_token: str, policy: Policy = DEFAULT) -> DataFrame:
     """Pair the k-th entry with the k-th exit of each group, in local time.
 
     ``punches`` are hour-filtered punches of one source. Entries and exits are
     numbered separately by (ts, id) among the punches kept by both the run
     collapse and the leading-exit drop. One row per entry; a spare entry stays
-    open and a spare exit is dropped. The pairing aggregates on (group, k),
-    which the group partitioning already satisfies, so no second exchange.
+    open and a spare exit is dropped. For ordinary groups the pairing
+    aggregates on (group, k), which the window partitioning already
+    satisfies, so the chain costs one exchange.
     """
-    kept = mark_kept(punches, policy).filter(
-        ~F.col("__collapsed") & ~F.col("__leading_out") & F.col("direction").isin(in_token, out_token)
-    )
-    numbered = kept.withColumn(
-        "k", F.row_number().over(Window.partitionBy(*GROUP, "direction").orderBy("ts", "id")).cast("long")
-    )
+    grouped = with_day(punches)
+    hot = hot_groups(grouped, policy)
+    usable = F.col("direction").isin(in_token, out_token)
+
+    def kept(flags: DataFrame) -> DataFrame:
+        return flags.filter(~F.col("__collapsed") & ~F.col("__leading_out") & usable)
+
+    if hot is None:
+        numbered = _number_by_windows(kept(_flags_by_windows(grouped, policy)))
+    else:
+        normal = _number_by_windows(kept(_flags_by_windows(grouped.join(hot, GROUP, "left_anti"), policy)))
+        heavy = _number_by_ranges(kept(_flags_by_ranges(grouped.join(hot, GROUP, "left_semi"), policy)))
+        numbered = normal.unionByName(heavy)
     is_in = F.col("direction") == F.lit(in_token)
     is_out = ~is_in
     sessions = numbered.groupBy(*GROUP, "k").agg(

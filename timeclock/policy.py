@@ -75,6 +75,11 @@ class Policy:
     # Rows of a lookup side that may be broadcast without a shuffle join.
     broadcast_row_limit: int = 2_000_000
 
+    # A pairing group (source, person, local day) with more punches than this
+    # is numbered by range partitioning instead of one window task; None
+    # skips the check.
+    hot_group_rows: int | None = 1_000_000
+
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def site_label(self, source: str) -> str:
