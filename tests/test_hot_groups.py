@@ -1,6 +1,7 @@
 """Groups above the hot threshold are paired by range positions with the same result as windows."""
 
 import dataclasses
+import datetime as dt
 
 import pytest
 
@@ -9,6 +10,8 @@ from timeclock.policy import DEFAULT
 from timeclock.sources.tables import read_table
 from tests.support import tables_dir
 
+BOUNDS = (dt.date(2023, 12, 1), dt.date(2024, 1, 31))
+
 
 def rows(df):
     return sorted(tuple(r) for r in df.collect())
@@ -29,3 +32,20 @@ def test_range_flags_equal_window_flags(spark):
     split = pairing.mark_kept(punches, dataclasses.replace(DEFAULT, hot_group_rows=0))
     cols = ["id", "__collapsed", "__leading_out"]
     assert rows(split.select(*cols)) == rows(plain.select(*cols))
+
+
+def test_range_event_numbering_equals_windows(spark):
+    from timeclock.operators import validation
+
+    attendance = read_table(spark, tables_dir("sf0.001"), "attendance")
+    days = validation.pending_days(attendance).unionByName(validation.range_days(attendance, *BOUNDS)).distinct()
+    cols = ["employee_id", "day", "seq", "ts", "direction", "row_check_in", "row_check_out"]
+    plain = validation.attendance_events(attendance, days, dataclasses.replace(DEFAULT, hot_group_rows=None))
+    split = validation.attendance_events(attendance, days, dataclasses.replace(DEFAULT, hot_group_rows=2))
+    assert rows(split.select(*cols)) == rows(plain.select(*cols))
+    flagged_plain = validation.invalid_day_flags(attendance, plain)
+    flagged_split = validation.invalid_day_flags(attendance, split)
+    assert rows(flagged_split) == rows(flagged_plain)
+    assert rows(validation.hours_revalidate_range(attendance, split)) == rows(validation.hours_revalidate_range(attendance, plain))
+
+

@@ -55,3 +55,53 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     left to a shuffle join, where adaptive execution splits skewed keys.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def hot_keys(df: DataFrame, group: list[str], threshold: int | None) -> DataFrame | None:
+    """Keys of ``group`` holding more than ``threshold`` rows, or None when there are none.
+
+    Counts are combined map-side; every hot key holds more than the threshold,
+    so the hot set has at most total / threshold rows and is broadcast.
+    Keys with a NULL part stay on the ordinary path.
+    """
+    if threshold is None:
+        return None
+    ensure_checkpoint_dir(df.sparkSession)
+    not_null = F.lit(True)
+    for c in group:
+        not_null = not_null & F.col(c).isNotNull()
+    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.filter((F.col("__n") > F.lit(threshold)) & not_null).select(*group).checkpoint(eager=True)
+    return None if hot.isEmpty() else F.broadcast(hot)
+
+
+def number_within(df: DataFrame, group: list[str], order: list, name: str, threshold: int | None) -> DataFrame:
+    """Add ``name``: the 1-based row number within ``group`` in ``order`` (unique order assumed).
+
+    Ordinary groups use a window; groups above ``threshold`` rows are numbered
+    from range positions minus each group's first position, so no group is
+    confined to one task.
+    """
+    hot = hot_keys(df, group, threshold)
+    window = Window.partitionBy(*group).orderBy(*order)
+    if hot is None:
+        return df.withColumn(name, F.row_number().over(window).cast("long"))
+    normal = df.join(hot, group, "left_anti").withColumn(name, F.row_number().over(window).cast("long"))
+    heavy = with_positions(df.join(hot, group, "left_semi"), [*group, *order], "__pos")
+    starts = heavy.groupBy(*group).agg(F.min("__pos").alias("__start"))
+    heavy = (
+        heavy.join(F.broadcast(starts), group)
+        .withColumn(name, (F.col("__pos") - F.col("__start") + F.lit(1)).cast("long"))
+        .drop("__pos", "__start")
+    )
+    return normal.unionByName(heavy)
+
+
+def next_within(df: DataFrame, group: list[str], seq: str, cols: list[str], prefix: str) -> DataFrame:
+    """Attach ``cols`` of the next row (``seq`` + 1) of the same group as ``prefix + col``.
+
+    An equi-join on (group, seq) pairs each row with its successor; the keys
+    are unique, so even the largest group spreads over all tasks.
+    """
+    following = df.select(*group, (F.col(seq) - F.lit(1)).alias(seq), *[F.col(c).alias(prefix + c) for c in cols])
+    return df.join(following, [*group, seq], "left")
