@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timeclock.functions import hours_between, micros_of_day, to_local
 from timeclock.operators.leave import MICROS_PER_MINUTE
+from timeclock.operators.ordering import number_within
 from timeclock.policy import DEFAULT, Policy
 
 
@@ -166,12 +167,15 @@ def leave_work_overlap(attendance: DataFrame, policy: Policy = DEFAULT) -> DataF
     )
 
 
-def overlapping_sessions(attendance: DataFrame) -> DataFrame:
+def overlapping_sessions(attendance: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     """Pairs of one employee's distinct closed rows whose intervals overlap (touching ends do not).
 
-    Rows are sorted per employee by (check_in, check_out); each row is paired
-    only with later rows that start before the running maximum exit, found by
-    a self-join restricted to rows of the same employee and day bucket.
+    With an employee's rows in (check_in, check_out) order at positions p,
+    the rows overlapping row a from later positions are exactly positions
+    p + 1 .. q, where q counts the rows checking in before a's check-out.
+    q comes from one merged ordering of check-ins and check-outs, so each row
+    expands to precisely its own overlaps: the work follows the output, and
+    no candidate pair is formed and thrown away.
     """
     rows = (
         attendance.filter(
@@ -180,32 +184,35 @@ def overlapping_sessions(attendance: DataFrame) -> DataFrame:
         .select("employee_id", "check_in", "check_out")
         .distinct()
     )
-    # Each row is listed under every UTC date it touches; an overlapping pair
-    # shares the date on which the later row starts, so pairs are found within
-    # (employee, date) buckets and kept once, on that date.
-    touched = rows.withColumn(
-        "bucket", F.explode(F.sequence(F.to_date("check_in"), F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("check_out")))))
+    hot = policy.hot_group_rows
+    emp = ["employee_id"]
+    placed = number_within(rows, emp, ["check_in", "check_out"], "p", hot)
+    starts = rows.select("employee_id", F.col("check_in").alias("t"), F.lit(1).alias("kind"), F.col("check_out").alias("other"))
+    ends = rows.select("employee_id", F.col("check_out").alias("t"), F.lit(0).alias("kind"), F.col("check_in").alias("other"))
+    merged = number_within(starts.unionByName(ends), emp, ["t", "kind", "other"], "m", hot)
+    ends_ranked = number_within(merged.filter(F.col("kind") == 0), emp, ["t", "other"], "qn", hot)
+    reach = ends_ranked.select(
+        "employee_id",
+        F.col("other").alias("check_in"),
+        F.col("t").alias("check_out"),
+        (F.col("m") - F.col("qn")).alias("q"),
     )
-    starts = rows.withColumn("bucket", F.to_date("check_in"))
-    a, b = touched.alias("a"), starts.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.employee_id") == F.col("b.employee_id"))
-        & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.check_in") < F.col("b.check_out"))
-        & (F.col("b.check_in") < F.col("a.check_out"))
-        & (
-            (F.col("a.check_in") < F.col("b.check_in"))
-            | ((F.col("a.check_in") == F.col("b.check_in")) & (F.col("a.check_out") < F.col("b.check_out")))
-        ),
+    spans = placed.join(reach, ["employee_id", "check_in", "check_out"]).filter(F.col("q") > F.col("p"))
+    partners = spans.select(
+        "employee_id",
+        F.col("check_in").alias("a_check_in"),
+        F.col("check_out").alias("a_check_out"),
+        F.explode(F.sequence(F.col("p") + 1, F.col("q"))).alias("p"),
     )
+    b = placed.select("employee_id", "p", F.col("check_in").alias("b_check_in"), F.col("check_out").alias("b_check_out"))
+    pairs = partners.join(b, ["employee_id", "p"])
     return pairs.select(
-        F.col("a.employee_id").alias("employee_id"),
-        F.col("a.check_in").alias("a_check_in"),
-        F.col("a.check_out").alias("a_check_out"),
-        F.col("b.check_in").alias("b_check_in"),
-        F.col("b.check_out").alias("b_check_out"),
-        hours_between(F.col("b.check_in"), F.least(F.col("a.check_out"), F.col("b.check_out"))).alias("overlap_hours"),
+        "employee_id",
+        "a_check_in",
+        "a_check_out",
+        "b_check_in",
+        "b_check_out",
+        hours_between(F.col("b_check_in"), F.least(F.col("a_check_out"), F.col("b_check_out"))).alias("overlap_hours"),
     )
 
 
