@@ -5,6 +5,7 @@ from timeclock.functions.clock import (
     hours_between,
     local_date,
     micros_of_day,
+    midnight,
     shift_minutes,
     to_local,
     to_utc,
@@ -17,6 +18,7 @@ __all__ = [
     "is_blank",
     "local_date",
     "micros_of_day",
+    "midnight",
     "norm_code",
     "shift_minutes",
     "to_local",

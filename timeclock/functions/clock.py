@@ -52,3 +52,8 @@ def micros_of_day(col: Column | str) -> Column:
 def date_at_minute(day: Column | str, minute: int) -> Column:
     """The zone-less timestamp ``minute`` minutes after midnight of ``day``."""
     return shift_minutes(_c(day).cast("timestamp_ntz"), minute)
+
+
+def midnight(day) -> Column:
+    """Zone-less timestamp literal for 00:00 of a Python date; never passes through a time zone."""
+    return F.lit(day.isoformat() + " 00:00:00").cast("timestamp_ntz")

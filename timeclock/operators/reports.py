@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeclock.functions import hours_between, micros_of_day, to_local
+from timeclock.functions import hours_between, micros_of_day, midnight, to_local
 from timeclock.operators.leave import MICROS_PER_MINUTE
 from timeclock.operators.ordering import number_within
 from timeclock.policy import DEFAULT, Policy
@@ -93,8 +93,8 @@ def absent_days(
         .withColumn("__holidays", holiday_days)
         .select(F.col("id").alias("employee_id"), F.explode(workdays).alias("day"))
     )
-    lo = F.lit(dt.datetime.combine(date_from, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(date_to + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    lo = midnight(date_from)
+    hi = midnight(date_to + dt.timedelta(days=1))
     local_in = to_local("check_in", policy)
     present = (
         attendance.filter((local_in >= lo) & (local_in < hi))

@@ -23,10 +23,21 @@ def punch_stage(raw: DataFrame, order_col: str, policy: Policy = DEFAULT, id_bas
     ident = F.col(order_col).cast("long")
     if id_base is not None:
         ident = ident + id_base
+    # The guards fail the job on a value that does not convert, also in a
+    # session that runs without ANSI casts.
+    parsed = F.to_timestamp_ntz(F.col("datetime"), F.lit(policy.csv_datetime_format))
+    ts = F.when(
+        F.col("datetime").isNotNull() & parsed.isNull(),
+        F.raise_error(F.concat(F.lit("punch datetime does not convert: "), F.col("datetime"))),
+    ).otherwise(parsed)
+    person = F.col("pid").try_cast("long")
+    person = F.when(
+        person.isNull(), F.raise_error(F.concat(F.lit("punch device id does not convert: "), F.col("pid")))
+    ).otherwise(person)
     out = staged.select(
         ident.alias("id"),
-        F.to_timestamp_ntz(F.col("datetime"), F.lit(policy.csv_datetime_format)).alias("ts"),
-        F.col("pid").cast("long").alias("person_id"),
+        ts.alias("ts"),
+        person.alias("person_id"),
         F.col("first_name").alias("emp_code"),
         F.col("io_status").alias("direction"),
         F.lit(policy.csv_source).alias("data_source"),
