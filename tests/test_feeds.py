@@ -41,6 +41,7 @@ P1 = [
 
 @pytest.fixture
 def base_tables(spark, tmp_path):
+    # Made-up employees, punches and enrolments for the test.
     employees = spark.createDataFrame(
         [(10, "E001", "Asha", True, 10), (11, "E002", "Ravi", False, 11), (12, "E003", "Mei", True, 12)], EMPLOYEES
     )

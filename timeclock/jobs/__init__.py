@@ -14,11 +14,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str | None:
+def statement_for(name: str) -> str | None:
     """The DuckDB statement of what job ``name`` returns, if one is kept."""
     path = _HERE / f"{name}.sql"
     return path.read_text() if path.exists() else None
 
 
-def reference_sql_names() -> list[str]:
+def statement_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -22,14 +22,14 @@ class Quarantine:
 
 def quarantine_raw_lines(raw: DataFrame, order_col: str, run_dir: str, policy: Policy = DEFAULT) -> Quarantine:
     """Write the quarantined lines as their own table and check that clean plus quarantined covers the file."""
-    judged = materialize_frame(raw_punch_quarantine(raw, order_col, policy), f"{run_dir}/judged.parquet")
-    counts = judged.agg(
+    checked = materialize_frame(raw_punch_quarantine(raw, order_col, policy), f"{run_dir}/checked.parquet")
+    counts = checked.agg(
         F.count(F.lit(1)).alias("total"),
         F.count(F.col("reason")).alias("quarantined"),
     ).first()
     total, bad = counts["total"], counts["quarantined"]
     quarantined = materialize_frame(
-        judged.filter(F.col("reason").isNotNull()).select(order_col, "pid", "datetime", "io_status", "reason"),
+        checked.filter(F.col("reason").isNotNull()).select(order_col, "pid", "datetime", "io_status", "reason"),
         f"{run_dir}/quarantined.parquet",
     )
     if quarantined.count() != bad:
