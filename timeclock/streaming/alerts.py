@@ -19,6 +19,7 @@ def start_unmapped_alerts(
     checkpoint_dir: str,
     policy: Policy = DEFAULT,
     files_per_batch: int = 1,
+    trigger: dict | None = None,
 ):
     """Streaming count, first and last punch per unmapped device; each batch's changed devices are appended.
 
@@ -44,7 +45,7 @@ def start_unmapped_alerts(
         counts.writeStream.outputMode("update")
         .foreachBatch(append)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 

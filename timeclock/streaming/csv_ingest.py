@@ -22,6 +22,7 @@ def start_csv_ingest(
     checkpoint_dir: str,
     policy: Policy = DEFAULT,
     files_per_batch: int = 1,
+    trigger: dict | None = None,
 ):
     """Start the ingest; returns the running ``StreamingQuery``.
 
@@ -51,7 +52,7 @@ def start_csv_ingest(
     return (
         lines.writeStream.foreachBatch(stage_batch)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
