@@ -40,12 +40,15 @@ def test_range_event_numbering_equals_windows(spark):
     attendance = read_table(spark, tables_dir("sf0.001"), "attendance")
     days = validation.pending_days(attendance).unionByName(validation.range_days(attendance, *BOUNDS)).distinct()
     cols = ["employee_id", "day", "seq", "ts", "direction", "row_check_in", "row_check_out"]
-    plain = validation.attendance_events(attendance, days, dataclasses.replace(DEFAULT, hot_group_rows=None))
-    split = validation.attendance_events(attendance, days, dataclasses.replace(DEFAULT, hot_group_rows=2))
+    off = dataclasses.replace(DEFAULT, hot_group_rows=None)
+    on = dataclasses.replace(DEFAULT, hot_group_rows=2)
+    plain = validation.attendance_events(attendance, days, off)
+    split = validation.attendance_events(attendance, days, on)
     assert rows(split.select(*cols)) == rows(plain.select(*cols))
-    flagged_plain = validation.invalid_day_flags(attendance, plain)
-    flagged_split = validation.invalid_day_flags(attendance, split)
-    assert rows(flagged_split) == rows(flagged_plain)
-    assert rows(validation.hours_revalidate_range(attendance, split)) == rows(validation.hours_revalidate_range(attendance, plain))
+    assert rows(validation.invalid_day_flags(attendance, split, on)) == rows(validation.invalid_day_flags(attendance, plain, off))
+    assert rows(validation.hours_revalidate_range(attendance, split, on)) == rows(
+        validation.hours_revalidate_range(attendance, plain, off)
+    )
+    assert rows(validation.hours_fill_pending(attendance, split, on)) == rows(validation.hours_fill_pending(attendance, plain, off))
 
 

@@ -97,11 +97,32 @@ def number_within(df: DataFrame, group: list[str], order: list, name: str, thres
     return normal.unionByName(heavy)
 
 
-def next_within(df: DataFrame, group: list[str], seq: str, cols: list[str], prefix: str) -> DataFrame:
+def next_within(
+    df: DataFrame, group: list[str], seq: str, cols: list[str], prefix: str, threshold: int | None = None
+) -> DataFrame:
     """Attach ``cols`` of the next row (``seq`` + 1) of the same group as ``prefix + col``.
 
-    An equi-join on (group, seq) pairs each row with its successor; the keys
-    are unique, so even the largest group spreads over all tasks.
+    Ordinary groups use ``lead`` over the group partitioning. Groups above
+    ``threshold`` rows pair each row with its successor by an equi-join on
+    (group, seq); those keys are unique, so even the largest group spreads
+    over all tasks.
     """
-    following = df.select(*group, (F.col(seq) - F.lit(1)).alias(seq), *[F.col(c).alias(prefix + c) for c in cols])
-    return df.join(following, [*group, seq], "left")
+    window = Window.partitionBy(*group).orderBy(seq)
+
+    def by_window(part: DataFrame) -> DataFrame:
+        for c in cols:
+            part = part.withColumn(prefix + c, F.lead(c).over(window))
+        return part
+
+    def by_join(part: DataFrame) -> DataFrame:
+        following = part.select(
+            *group, (F.col(seq) - F.lit(1)).alias(seq), *[F.col(c).alias(prefix + c) for c in cols]
+        )
+        return part.join(following, [*group, seq], "left")
+
+    hot = hot_keys(df, group, threshold)
+    if hot is None:
+        return by_window(df)
+    normal = by_window(df.join(hot, group, "left_anti"))
+    heavy = by_join(df.join(hot, group, "left_semi"))
+    return normal.unionByName(heavy)
