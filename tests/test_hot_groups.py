@@ -52,3 +52,17 @@ def test_range_event_numbering_equals_windows(spark):
     assert rows(validation.hours_fill_pending(attendance, split, on)) == rows(validation.hours_fill_pending(attendance, plain, off))
 
 
+
+
+def test_successors_recomputed_from_bare_events_match(spark):
+    from timeclock.operators import validation
+
+    attendance = read_table(spark, tables_dir("sf0.001"), "attendance")
+    days = validation.range_days(attendance, *BOUNDS)
+    events = validation.attendance_events(attendance, days)
+    bare = events.select(*validation.EVENT_COLUMNS)
+    on = dataclasses.replace(DEFAULT, hot_group_rows=0)
+    assert rows(validation.invalid_day_flags(attendance, bare, on)) == rows(validation.invalid_day_flags(attendance, events))
+    assert rows(validation.hours_revalidate_range(attendance, bare, on)) == rows(
+        validation.hours_revalidate_range(attendance, events)
+    )

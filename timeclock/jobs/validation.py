@@ -30,7 +30,7 @@ def _range_events(attendance: DataFrame) -> DataFrame:
 
 
 def attendance_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _range_events(Tables(spark, tables_dir)["attendance"])
+    return _range_events(Tables(spark, tables_dir)["attendance"]).select(*validation.EVENT_COLUMNS)
 
 
 def invalid_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,3 +126,35 @@ def next_within(
     normal = by_window(df.join(hot, group, "left_anti"))
     heavy = by_join(df.join(hot, group, "left_semi"))
     return normal.unionByName(heavy)
+
+
+def number_and_next(
+    df: DataFrame, group: list[str], order: list, name: str, cols: list[str], prefix: str, threshold: int | None
+) -> DataFrame:
+    """``number_within`` and ``next_within`` in one pass, with one hot-key check.
+
+    Ordinary groups get the row number and the next row's ``cols`` from one
+    window sort; hot groups get range positions and a successor join on the
+    unique (group, number).
+    """
+    window = Window.partitionBy(*group).orderBy(*order)
+
+    def by_window(part: DataFrame) -> DataFrame:
+        part = part.withColumn(name, F.row_number().over(window).cast("long"))
+        for c in cols:
+            part = part.withColumn(prefix + c, F.lead(c).over(window))
+        return part
+
+    hot = hot_keys(df, group, threshold)
+    if hot is None:
+        return by_window(df)
+    normal = by_window(df.join(hot, group, "left_anti"))
+    heavy = with_positions(df.join(hot, group, "left_semi"), [*group, *order], "__pos")
+    starts = heavy.groupBy(*group).agg(F.min("__pos").alias("__start"))
+    heavy = (
+        heavy.join(F.broadcast(starts), group)
+        .withColumn(name, (F.col("__pos") - F.col("__start") + F.lit(1)).cast("long"))
+        .drop("__pos", "__start")
+    )
+    following = heavy.select(*group, (F.col(name) - F.lit(1)).alias(name), *[F.col(c).alias(prefix + c) for c in cols])
+    return normal.unionByName(heavy.join(following, [*group, name], "left"))
