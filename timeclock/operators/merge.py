@@ -20,8 +20,15 @@ def _key_match(left: DataFrame, right: DataFrame):
     return [left[c].eqNullSafe(right[c]) for c in KEY]
 
 
-def existing_keys(attendance: DataFrame) -> DataFrame:
-    return attendance.select(*KEY).distinct()
+def held_keys(attendance: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates' keys that attendance already holds.
+
+    Attendance is the streamed side of a semi join against the distinct
+    candidate keys, so when a batch of candidates is small it is broadcast and
+    attendance is scanned and probed without being shuffled.
+    """
+    keys = candidates.select(*KEY).distinct()
+    return attendance.select(*KEY).join(keys, _key_match(attendance, keys), "left_semi").distinct()
 
 
 def facility_month_replace(
@@ -54,7 +61,7 @@ def attendance_append(attendance: DataFrame, sessions: DataFrame, policy: Policy
         .agg(F.min("punch_id").alias("punch_id"))
         .select("punch_id", "employee_id", F.lit(True).alias("__first"))
     )
-    held = existing_keys(attendance).withColumn("__held", F.lit(True))
+    held = held_keys(attendance, sessions).withColumn("__held", F.lit(True))
     offered = sessions.join(firsts, ["punch_id", "employee_id"], "left")
     flagged = offered.join(held, _key_match(offered, held), "left").select(
         *[offered[c] for c in sessions.columns], offered["__first"], held["__held"]
@@ -93,7 +100,7 @@ def insert_if_absent(attendance: DataFrame, rows: DataFrame, order_col: str) ->
     winners = rows.groupBy(*KEY).agg(
         F.min_by(F.struct(*value_cols), F.col(order_col)).alias("__row")
     ).select(*KEY, *[F.col(f"__row.{c}").alias(c) for c in value_cols])
-    held = existing_keys(attendance)
+    held = held_keys(attendance, winners)
     fresh = winners.join(held, _key_match(winners, held), "left_anti")
     return attendance.select(*ATTENDANCE_COLUMNS).unionByName(fresh.select(*ATTENDANCE_COLUMNS))
 
