@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from timeclock.jobs.pairing import staged_raw_lines, staged_sessions_of
 from timeclock.operators import merge, staging
 from timeclock.plans.feeds import load_staged_feed as run_staged_feed
-from timeclock.plans.store import materialize
+from timeclock.plans.store import materialize, materialize_frame
 from timeclock.policy import DEFAULT
 from timeclock.session import new_run_dir
 from timeclock.sources.staged import staged_punch_scan as scan_source
@@ -32,16 +32,23 @@ def facility_month_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.facility_month_replace(t["attendance"], t["punches"], DEFAULT.staged_facility, DEFAULT.staged_source)
 
 
+def _offered(spark: SparkSession, t: Tables, run_dir: str) -> DataFrame:
+    """Staged sessions written once: the offer check reads them three times."""
+    return materialize_frame(staged_sessions_of(t), f"{run_dir}/sessions.parquet")
+
+
 def attendance_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return merge.attendance_append(t["attendance"], staged_sessions_of(t))
+    sessions = _offered(spark, t, new_run_dir(spark, "offers"))
+    return merge.attendance_append(t["attendance"], sessions)
 
 
 def punch_error_writeback(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    offers = merge.attendance_append(t["attendance"], staged_sessions_of(t))
+    run_dir = new_run_dir(spark, "punch-errors")
+    offers = merge.attendance_append(t["attendance"], _offered(spark, t, run_dir))
     updated = merge.punch_error_writeback(t["punches"], offers, DEFAULT.staged_source)
-    return materialize(t, new_run_dir(spark, "punch-errors"), "punches", updated)
+    return materialize(t, run_dir, "punches", updated)
 
 
 def load_staged_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
