@@ -26,7 +26,8 @@ def range_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _range_events(attendance: DataFrame) -> DataFrame:
-    return validation.attendance_events(attendance, validation.range_days(attendance, RANGE_FROM, RANGE_TO))
+    rows = validation.range_event_rows(attendance, RANGE_FROM, RANGE_TO)
+    return validation.attendance_events(rows, validation.range_days(attendance, RANGE_FROM, RANGE_TO))
 
 
 def attendance_events(spark: SparkSession, tables_dir: str) -> DataFrame:
