@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from timeclock.schemas import TABLES
 
@@ -27,13 +28,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 OPTIONAL = {"identity_map"}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a table written by a job, with the declared schema of ``name``."""
     schema = TABLES[name]
@@ -51,10 +45,12 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if name in OPTIONAL and not _exists(self.spark, table_path(self.tables_dir, name)):
-                self._frames[name] = self.spark.createDataFrame([], TABLES[name])
-            else:
+            try:
                 self._frames[name] = read_table(self.spark, self.tables_dir, name)
+            except AnalysisException:
+                if name not in OPTIONAL:
+                    raise
+                self._frames[name] = self.spark.createDataFrame([], TABLES[name])
         return self._frames[name]
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
