@@ -8,6 +8,10 @@ numbering and the k-th-entry/k-th-exit pairing) costs one exchange.
 Order matters and follows the file systems' own rules: a run of equal
 directions collapses to its last punch in arrival (id) order, while the
 opening punch and the numbering use punch time, ties broken by id.
+
+A group holding more punches than ``Policy.hot_group_rows`` would make one
+window task; such groups are numbered from range positions instead, with
+neighbours found by equi-joins on those unique positions.
 """
 
 from __future__ import annotations
@@ -15,9 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timeclock.functions import hours_between, to_utc
-from timeclock.operators.ordering import with_positions
-from timeclock.session import ensure_checkpoint_dir
+from timeclock.functions import hours_between, is_blank, to_utc
+from timeclock.operators.ordering import hot_keys, with_positions
 from timeclock.policy import DEFAULT, Policy
 
 GROUP = ["data_source", "person_id", "day"]
@@ -40,8 +43,6 @@ def punch_hours_filter(punches: DataFrame, policy: Policy = DEFAULT) -> DataFram
 
 def punch_error_filter(punches: DataFrame) -> DataFrame:
     """Punches with no error text (NULL, empty or only spaces)."""
-    from timeclock.functions import is_blank
-
     return punches.filter(is_blank("errors_desc"))
 
 
@@ -98,21 +99,8 @@ def _flags_by_ranges(grouped: DataFrame, policy: Policy) -> DataFrame:
 
 
 def hot_groups(grouped: DataFrame, policy: Policy = DEFAULT) -> DataFrame | None:
-    """Pairing groups with more than ``policy.hot_group_rows`` punches, or None when there are none.
-
-    The counts are combined map-side. Every hot group holds more than the
-    threshold, so the hot set is at most total / threshold rows and is
-    broadcast.
-    """
-    if policy.hot_group_rows is None:
-        return None
-    ensure_checkpoint_dir(grouped.sparkSession)
-    counts = grouped.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.filter((F.col("__n") > F.lit(policy.hot_group_rows)) & F.col("person_id").isNotNull() & F.col("data_source").isNotNull())
-    hot = hot.select(*GROUP).checkpoint(eager=True)
-    if hot.isEmpty():
-        return None
-    return F.broadcast(hot)
+    """Pairing groups with more than ``policy.hot_group_rows`` punches, or None when there are none."""
+    return hot_keys(grouped, GROUP, policy.hot_group_rows)
 
 
 def mark_kept(punches: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
