@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from timeclock.operators import identity, pairing, staging
+from timeclock.operators import identity, pairing, reports, staging
 from timeclock.sources.punch_csv import write_punch_csv
 from timeclock.sources.tables import read_table
 from timeclock.streaming import alerts, csv_ingest, sessions
@@ -35,6 +35,10 @@ def test_session_stream_survives_a_restart(spark):
     land_chunks(punches, landing, list(zip(cuts[:2], cuts[1:3])))
     q = sessions.start_session_maintenance(spark, landing, enrolments, employees, out + "/state", out + "/ckpt")
     q.awaitTermination()
+    # Fold the first run's batches into snapshots between the two runs.
+    last = spark.read.parquet(out + "/state/sessions").agg(F.max("batch")).first()[0]
+    sessions.compact(spark, out + "/state", last)
+    sessions.compact(spark, out + "/state", last)
     land_chunks(punches, landing, list(zip(cuts[2:4], cuts[3:5])))
     q = sessions.start_session_maintenance(spark, landing, enrolments, employees, out + "/state", out + "/ckpt")
     q.awaitTermination()
@@ -42,6 +46,13 @@ def test_session_stream_survives_a_restart(spark):
     imap = identity.identity_from_enrolments(enrolments, employees)
     expected = pairing.employee_sessions(pairing.source_sessions(punches, "MSSQL"), imap, with_hours=True)
     assert rows(sessions.current_sessions(spark, out + "/state")) == rows(expected)
+    daily = reports.daily_worked_hours(expected)
+
+    def rounded(df):
+        # Sums may differ in the last bits with the order of addition.
+        return sorted(r[:4] + (round(r[4], 9),) for r in rows(df))
+
+    assert rounded(sessions.current_daily_hours(spark, out + "/state")) == rounded(daily)
     assert rows(sessions.current_open_sessions(spark, out + "/state")) == rows(
         expected.filter("check_out IS NULL").select("punch_id", "employee_id", "check_in", "facility")
     )
