@@ -174,3 +174,19 @@ def test_h1_to_h3_holiday_credits(spark, accounts, expected):
     rows = holidays.holiday_credit(eligible, holidays.holiday_lines(lines, years, dt.date(2024, 1, 31)))
     assert rows.count() == expected
     assert rows.filter(F.col("worked_hours") != 8.0).count() == 0
+
+
+def test_multi_line_option_reads_quoted_line_breaks(spark):
+    # A made-up export whose alarm text holds a quoted line break.
+    lines = [P1[0], '2024-01-10 11:00:00,,,,,gate,door,,,"door held\nat panel",', P1[2]]
+    folder = write_csv(lines)
+    got = punch_csv_scan(spark, folder, multi_line=True).orderBy("line_no").collect()
+    assert [r["line_no"] for r in got] == [1, 2, 3]
+    assert got[1]["event_description"] == "door held\nat panel"
+    assert punch_file_check(spark, folder, multi_line=True).first()["row_count"] == 3
+
+
+def test_padding_and_case_survive_the_scan(spark):
+    folder = write_csv(["2024-01-10 09:30:00,007, e 001 ,,1001,gate,door,finger,main door In,ok,"])
+    row = punch_csv_scan(spark, folder).first()
+    assert (row["pid"], row["first_name"]) == ("007", " e 001 ")
