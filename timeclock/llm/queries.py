@@ -5,9 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclock.llm import decontamination, near_duplicates
+from timeclock.llm import decontamination, mixing, near_duplicates, sharding
 from timeclock.sources.tables import table_path
 
+#: Weights of the mix by length of the text, language and source; what isn't listed counts 1.
+MIX_WEIGHTS = {("brief",): 1, ("article",): 5, ("long",): 4} | {
+    (form, lang): weight for form in ("brief", "article", "long") for lang, weight in {"en": 5, "de": 2, "fr": 2, "es": 2}.items()
+}
+SHARD_BYTES = 16 << 20
+
+
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """Four fifths of the corpus' words, mixed by length of the text, language and source, at most two epochs each."""
+    words = mixing.count_words(F.col("text"))
+    form = F.when(words < 100, "brief").when(words < 1000, "article").otherwise("long")
+    return mixing.mix(documents, [form, F.col("lang"), F.col("source")], MIX_WEIGHTS, share=0.8, max_epochs=2)
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -33,3 +46,16 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that the mix takes, once for each epoch, with their branch and its budget."""
+    found = mixed_documents(_table(spark, tables_dir, "documents"))
+    branch = [F.col("mix.path")[i].alias(name) for i, name in enumerate(("form", "lang", "source"))]
+    return found.select("doc_id", *branch, "mix.epoch", "mix.n_tokens", "mix.budget")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard that each document goes to, and how full it is."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return sharding.assign_shards(documents, SHARD_BYTES).select("doc_id", "shard.*")
