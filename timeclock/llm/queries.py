@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclock.llm import decontamination, mixing, near_duplicates, sharding
+from timeclock.llm import decontamination, mixing, near_duplicates, sharding, toxicity
 from timeclock.sources.tables import table_path
 
 #: Weights of the mix by length of the text, language and source; what isn't listed counts 1.
@@ -22,6 +22,17 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     return mixing.mix(documents, [form, F.col("lang"), F.col("source")], MIX_WEIGHTS, share=0.8, max_epochs=2)
 
 
+def held_out(doc_id: Column) -> Column:
+    """A third of the documents, whose labels are left for judging the model."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 3 == 1
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """A model of the labelled documents that aren't held out; of several labels the highest counts."""
+    labels = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return toxicity.train(documents.select("doc_id", "text").join(labels, "doc_id"))
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -59,3 +70,12 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard that each document goes to, and how full it is."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return sharding.assign_shards(documents, SHARD_BYTES).select("doc_id", "shard.*")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, judged by its text alone."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(documents, _table(spark, tables_dir, "labels"))
+    score = F.col("toxicity.score")
+    found = toxicity.score_toxicity(documents, model)
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))
