@@ -2,7 +2,7 @@
 
 import random
 
-from timeclock.llm.toxicity import score_toxicity, train, without_toxic
+from timeclock.llm.toxicity import score_toxicity, train, training_rows, without_toxic
 
 
 def test_single_terms_and_pairs_are_learned(spark):
@@ -28,3 +28,11 @@ def test_single_terms_and_pairs_are_learned(spark):
     assert score_toxicity(odd.limit(0), model).count() == 0
     unsure = train(labelled.limit(0))
     assert score_toxicity(odd, unsure, "found").where("found.score < 0.7").count() == 3
+
+
+def test_training_rows_are_bounded_and_take_the_highest_label(spark):
+    documents = spark.createDataFrame([(i, f"t{i}") for i in range(50)] + [(None, "none"), (3, "t3")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 0) for i in range(40)] + [(3, 1), (4, None), (None, 1), (90, 1)], "doc_id long, toxic int")
+    rows = {tuple(r) for r in training_rows(documents, labels).collect()}
+    assert rows == {(int(i == 3), f"t{i}") for i in range(40)}
+    assert training_rows(documents.where("doc_id <> 3"), labels, 10).count() in (9, 10)

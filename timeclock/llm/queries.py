@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclock.llm import decontamination, mixing, near_duplicates, sharding, toxicity
+from timeclock.llm import decontamination, main_text, mixing, near_duplicates, secrets, sharding, toxicity
 from timeclock.sources.tables import table_path
 
 #: Weights of the mix by length of the text, language and source; what isn't listed counts 1.
@@ -28,9 +28,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Model:
-    """A model of the labelled documents that aren't held out; of several labels the highest counts."""
-    labels = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    """A model of the labelled documents that aren't held out."""
+    return toxicity.train(toxicity.training_rows(documents, labels.where(~held_out(F.col("doc_id")))))
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -79,3 +78,27 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = F.col("toxicity.score")
     found = toxicity.score_toxicity(documents, model)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as text: kind:start:end, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: how many of each known form, and where all of them are."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
+    counts = [_count(F.col("spans"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    found = main_text.extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    text = F.col("main_text.text")
+    return found.select("page_id", "url", text.alias("text"), F.length(text).cast("bigint").alias("n_chars"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timeclock.llm.annotate import annotate, free_name
+from timeclock.llm.store import stored
 from timeclock.llm.words import ALPHANUMERIC, distinct_per_text, find_words, hash_words, text_blocks
 
 BUCKETS = 1 << 20
@@ -94,10 +95,15 @@ def fit(buckets: np.ndarray, examples: list[np.ndarray], labels: np.ndarray, ste
     return Model(place, bias, weights, factors)
 
 
-def _training(labelled: DataFrame, max_rows: int) -> DataFrame:
-    rows = labelled.count()
-    limit = int(min(1.0, max_rows / max(1, rows)) * (1 << 31))
-    return labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 31)) < limit)
+def training_rows(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Texts of at most ``max_rows`` labelled ids (``doc_id``, ``toxic`` 0 or 1), chosen by a hash of the id.
+
+    Of several labels the highest counts. Their number is bounded, so the labels
+    go to the documents and no text is moved to find its label.
+    """
+    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    chosen = known.orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(max_rows)
+    return stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"), "labelled")
 
 
 def _terms_by_label(batches):
@@ -114,14 +120,13 @@ def _terms_by_label(batches):
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, *counts[:, seen])], ["term", "clean", "toxic"])
 
 
-def train(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
-    """Fit a model to labelled texts (``doc_id``, ``text``, ``toxic`` 0 or 1).
+def train(rows: DataFrame) -> Model:
+    """Fit a model to labelled texts (``text``, ``toxic`` 0 or 1), whose number the caller bounds.
 
-    At most about ``max_rows`` rows are used, chosen by a hash of their id. Of
-    their terms the driver gets only the ``TERMS`` that differ most between the
-    labels, and of each text only which of these it has.
+    Of their terms the driver gets only the ``TERMS`` that differ most between
+    the labels, and of each text only which of these it has.
     """
-    rows = _training(labelled.where("toxic in (0, 1)").select("doc_id", "toxic", "text"), max_rows).select("toxic", "text")
+    rows = rows.select("toxic", "text")
     counts = rows.mapInArrow(_terms_by_label, "term long, clean long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     sizes = {r[0]: r[1] for r in rows.groupBy("toxic").count().collect()}
@@ -143,7 +148,7 @@ def train(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
                 found += np.split(terms, np.searchsorted(texts, np.arange(1, len(block))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["toxic", "terms"])
 
-    examples = rows.withColumn("toxic", F.col("toxic").cast("int")).mapInArrow(known_terms, "toxic int, terms array<long>").toArrow()
+    examples = rows.mapInArrow(known_terms, "toxic int, terms array<long>").toArrow()
     terms = [np.array(x, np.int64) for x in examples["terms"].to_pylist()]
     return fit(buckets, terms, examples["toxic"].to_numpy())
 
