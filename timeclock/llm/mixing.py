@@ -88,7 +88,7 @@ def mix(
     epochs = F.floor(F.col("budget") / F.col("tokens"))
     leaves = leaves.select("path", "budget", epochs.alias("epochs"), (F.col("budget") - epochs * F.col("tokens")).alias("rest"))
     leaves = stored(leaves, "budgets")
-    leaves = leaves.join(_edges(rows, leaves, seed), "path", "left")
+    leaves = stored(leaves.join(_edges(rows, leaves, seed), "path", "left"), "shares")
 
     leaf, share, name = (free_name(documents, x) for x in ("leaf", "share", name))
     shares = leaves.select(F.col("path").alias(leaf), F.struct("budget", "epochs", "edge").alias(share))
