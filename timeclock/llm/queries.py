@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclock.llm import decontamination, main_text, mixing, near_duplicates, secrets, sharding, toxicity
+from timeclock.llm import decontamination, main_text, mixing, near_duplicates, personal_data, repeated_phrases, secrets, sharding, toxicity
 from timeclock.sources.tables import table_path
 
 #: Weights of the mix by length of the text, language and source; what isn't listed counts 1.
@@ -102,3 +102,17 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = main_text.extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     text = F.col("main_text.text")
     return found.select("page_id", "url", text.alias("text"), F.length(text).cast("bigint").alias("n_chars"))
+
+
+def personal_data_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: how much of each certain kind, and where all of it is."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    counts = [_count(F.col("spans"), kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    certain = F.filter("spans", lambda s: s["rank"] < personal_data.CERTAIN)
+    return found.select("doc_id", *counts, F.sha2(_listed(certain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of what stays."""
+    found = repeated_phrases.remove_repeated_phrases(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
