@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclock.llm import decontamination, main_text, mixing, near_duplicates, personal_data, repeated_phrases, secrets, sharding, toxicity
+from timeclock.llm import decontamination, main_text, mixing, near_duplicates, neighbours, personal_data, repeated_phrases, secrets, sharding, toxicity
 from timeclock.sources.tables import table_path
 
 #: Weights of the mix by length of the text, language and source; what isn't listed counts 1.
@@ -116,3 +116,9 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats an earlier one, and a digest of what stays."""
     found = repeated_phrases.remove_repeated_phrases(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors nearest to each hundredth one."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
