@@ -90,10 +90,10 @@ def raw_punch_quarantine(raw: DataFrame, order_col: str, policy: Policy = DEFAUL
     parsed = F.try_to_timestamp(F.col("datetime"), F.lit(policy.csv_datetime_format))
     # The layout check keeps the parse strict: a lenient parse of a shorter
     # field does not count as the file's layout.
-    strict_layout = F.col("datetime").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    strict_layout = F.col("datetime").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     reason = (
         F.when(F.col("pid").isNull(), F.lit("no_pid"))
-        .when(~F.col("pid").rlike(r"^[0-9]+$"), F.lit("bad_pid"))
+        .when(~F.col("pid").rlike(r"\A[0-9]+\z"), F.lit("bad_pid"))
         .when(F.col("datetime").isNull() | ~strict_layout | parsed.isNull(), F.lit("bad_datetime"))
         .when(
             ~F.coalesce(F.col("io_status").isin(policy.csv_in_token, policy.csv_out_token), F.lit(False)),

@@ -57,13 +57,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared folder, choosing a fresh local one only when none is set.
 
     A cluster always names its shared folder in ``spark.checkpoint.dir``; the
-    local fallback exists for single-machine runs and tests.
+    local fallback exists for single-machine runs and tests, and any other
+    master without a shared folder is an error.
     """
     current = checkpoint_dir(spark)
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return spark.sparkContext.getCheckpointDir() or current
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local

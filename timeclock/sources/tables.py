@@ -47,8 +47,8 @@ class Tables:
         if name not in self._frames:
             try:
                 self._frames[name] = read_table(self.spark, self.tables_dir, name)
-            except AnalysisException:
-                if name not in OPTIONAL:
+            except AnalysisException as error:
+                if name not in OPTIONAL or error.getCondition() != "PATH_NOT_FOUND":
                     raise
                 self._frames[name] = self.spark.createDataFrame([], TABLES[name])
         return self._frames[name]
