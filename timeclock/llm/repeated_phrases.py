@@ -22,6 +22,8 @@ from timeclock.llm.store import stored
 from timeclock.llm.words import SPACED, Words, find_words
 
 WINDOW = 13
+GRAM = 5
+STRIDE = 4
 #: Text of the documents that are handled together.
 GROUP_BYTES = 4 << 20
 #: Phrases in one automaton; it takes about 1 kB for each.
@@ -106,20 +108,22 @@ def _earlier_elsewhere(part: pa.Table) -> pa.Table:
 
 
 def automata(words: Words, places: np.ndarray, firsts: np.ndarray):
-    """Automata of the phrases at ``places`` with their first documents, and all words in the letters of each.
+    """Automata of the phrases at ``places`` with their first documents, and the letters of all words for each.
 
-    Each word that is part of a phrase is one letter, so a phrase is a string of 13 letters.
+    Five successive words that are part of a phrase are one letter. Three of
+    them, each four words on from the last, spell a phrase of 13 words.
     """
+    grams = words.grams(GRAM)[0]
     for start in range(0, len(places), AUTOMATON_PHRASES):
         some = slice(start, start + AUTOMATON_PHRASES)
-        known = np.unique(words.hashes[places[some, None] + np.arange(WINDOW)])
-        at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
-        letters = np.where(known[at] == words.hashes, at + 2, 1)
+        known = np.unique(grams[places[some, None] + np.arange(0, WINDOW - 1, STRIDE)])
+        at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+        letters = np.where(known[at] == grams, at + 2, 1)
         letters[letters >= 0xD800] += 0x800  # surrogates are no characters
         text = letters.astype("<u4").tobytes().decode("utf-32-le")
         automaton = ahocorasick.Automaton()
         for place, first in zip(places[some].tolist(), firsts[some].tolist(), strict=True):
-            automaton.add_word(text[place : place + WINDOW], first)
+            automaton.add_word(text[place : place + WINDOW - STRIDE : STRIDE], first)
         automaton.make_automaton()
         yield automaton, text
 
@@ -136,12 +140,13 @@ def _without_repeats(documents: pa.Table, earlier: pa.Table) -> pa.Table:
     for automaton, text in automata(words, places[recurring], firsts[recurring]):
         for i, doc_id in enumerate(ids.tolist()):
             if doc_id != _NO_ID:
-                start = int(words.firsts[i])
-                ends = [end for end, first in automaton.iter(text[start : int(words.firsts[i + 1])]) if first < doc_id]
-                if ends:
-                    ends = np.array(ends) + start + 1
-                    cover[ends - WINDOW] += 1
-                    cover[ends] -= 1
+                end = int(words.firsts[i + 1]) - STRIDE
+                for start in range(int(words.firsts[i]), int(words.firsts[i]) + STRIDE):
+                    found = [last for last, first in automaton.iter(text[start : max(start, end) : STRIDE]) if first < doc_id]
+                    if found:
+                        at = start + STRIDE * (np.array(found) - 2)
+                        cover[at] += 1
+                        cover[at + WINDOW] -= 1
     kept = np.cumsum(cover)[:-1] == 0
     rows = [b" ".join(compress(text.split(), kept[a:b])) for text, a, b in zip(texts, words.firsts[:-1], words.firsts[1:], strict=True)]
     totals = np.concatenate([[0], np.cumsum(~kept)])[words.firsts]
