@@ -43,8 +43,8 @@ class Router:
 def neighbour_graph(vectors: np.ndarray, links: int) -> np.ndarray:
     """Indexes of the nearest other vectors of each."""
     squares, found = (vectors**2).sum(1), []
-    for start in range(0, len(vectors), 1000):
-        block = vectors[start : start + 1000]
+    for start in range(0, len(vectors), 200):
+        block = vectors[start : start + 200]
         far = squares - 2 * block @ vectors.T
         far[np.arange(len(block)), np.arange(start, start + len(block))] = np.inf
         found.append(np.argpartition(far, min(links, len(vectors) - 1) - 1, axis=1)[:, :links])
