@@ -111,21 +111,29 @@ def automata(words: Words, places: np.ndarray, firsts: np.ndarray):
     """Automata of the phrases at ``places`` with their first documents, and the letters of all words for each.
 
     Five successive words that are part of a phrase are one letter. Three of
-    them, each four words on from the last, spell a phrase of 13 words.
+    them, each four words on from the last, spell a phrase of 13 words. A letter
+    is written as three digits, as an automaton tries the branches of a node one
+    by one. First digits are told apart from others, so a phrase is found only
+    where a letter begins.
     """
     grams = words.grams(GRAM)[0]
     for start in range(0, len(places), AUTOMATON_PHRASES):
         some = slice(start, start + AUTOMATON_PHRASES)
         known = np.unique(grams[places[some, None] + np.arange(0, WINDOW - 1, STRIDE)])
         at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-        letters = np.where(known[at] == grams, at + 2, 1)
-        letters[letters >= 0xD800] += 0x800  # surrogates are no characters
-        text = letters.astype("<u4").tobytes().decode("utf-32-le")
+        base = int(len(known) ** (1 / 3)) + 1
+        letters = np.stack([at // base**2, at // base % base + base, at % base + base], axis=1) + 1
+        letters[known[at] != grams] = 0
+        letters = letters.astype(np.uint8)
         automaton = ahocorasick.Automaton()
         for place, first in zip(places[some].tolist(), firsts[some].tolist(), strict=True):
-            automaton.add_word(text[place : place + WINDOW - STRIDE : STRIDE], first)
+            automaton.add_word(_spelled(letters[place : place + WINDOW - STRIDE : STRIDE]), first)
         automaton.make_automaton()
-        yield automaton, text
+        yield automaton, letters
+
+
+def _spelled(letters: np.ndarray) -> str:
+    return letters.tobytes().decode("latin-1")
 
 
 def _without_repeats(documents: pa.Table, earlier: pa.Table) -> pa.Table:
@@ -137,16 +145,14 @@ def _without_repeats(documents: pa.Table, earlier: pa.Table) -> pa.Table:
         firsts[np.searchsorted(hashes, known)] = np.concatenate([_values(x, np.int64) for x in earlier["firsts"].to_pylist()])
     recurring = firsts < lasts
     cover = np.zeros(len(words.hashes) + 1, np.int32)
-    for automaton, text in automata(words, places[recurring], firsts[recurring]):
-        for i, doc_id in enumerate(ids.tolist()):
-            if doc_id != _NO_ID:
-                end = int(words.firsts[i + 1]) - STRIDE
-                for start in range(int(words.firsts[i]), int(words.firsts[i]) + STRIDE):
-                    found = [last for last, first in automaton.iter(text[start : max(start, end) : STRIDE]) if first < doc_id]
-                    if found:
-                        at = start + STRIDE * (np.array(found) - 2)
-                        cover[at] += 1
-                        cover[at + WINDOW] -= 1
+    whole = words.grams(WINDOW)[1]
+    for automaton, letters in automata(words, places[recurring], firsts[recurring]):
+        for start in range(STRIDE):
+            found = np.array(list(automaton.iter(_spelled(letters[start::STRIDE]))), np.int64).reshape(-1, 2)
+            at = start + STRIDE * (found[:, 0] // 3 - 2)
+            at = at[whole[at] & (found[:, 1] < ids[words.text[at]])]
+            cover[at] += 1
+            cover[at + WINDOW] -= 1
     kept = np.cumsum(cover)[:-1] == 0
     rows = [b" ".join(compress(text.split(), kept[a:b])) for text, a, b in zip(texts, words.firsts[:-1], words.firsts[1:], strict=True)]
     totals = np.concatenate([[0], np.cumsum(~kept)])[words.firsts]
