@@ -101,6 +101,25 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _train(batches):
+    """One row with the router learned from all vectors of the only partition."""
+    batches = [_matrix(batch.column(0)) for batch in batches if batch.num_rows]
+    if batches:
+        router = train_router(np.concatenate(batches))
+        values = {"centre": router.centre.tolist(), "scale": router.scale, "weights": router.weights.tolist()}
+        yield pa.RecordBatch.from_pylist([values])
+
+
+def _router(rows: DataFrame) -> Router | None:
+    """A router learned in one task from ``SAMPLE_ROWS`` rows at most, those with the smallest hashes; None without rows."""
+    order = F.xxhash64("vec_id", "row")
+    share = min(1.0, 2 * SAMPLE_ROWS / max(1, rows.count()))
+    likely = rows.where(order <= F.lit(int((share - 0.5) * 2**64) if share < 1 else 2**63 - 1))
+    sample = likely.orderBy(order, "row").limit(SAMPLE_ROWS).select("vector")
+    found = sample.mapInArrow(_train, "centre array<double>, scale double, weights array<array<double>>").first()
+    return found and Router(np.array(found.centre), found.scale, np.array(found.weights))
+
+
 def _nearest(k: int):
     def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         """The ``k`` vectors of a group nearest to each of its queries."""
@@ -134,10 +153,10 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, probes: int =
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & usable)
     rows = stored(rows.select("vec_id", vector.alias("vector"), is_query.alias("asks"), F.monotonically_increasing_id().alias("row")), "vectors")
-    sample = rows.orderBy(F.xxhash64("vec_id", "row"), "row").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"]
-    if not len(sample):
+    router = _router(rows)
+    if router is None:
         return rows.selectExpr("vec_id as query_id", "1 as rank", "vec_id", "double(0) as score")
-    router = vectors.sparkSession.sparkContext.broadcast(train_router(_matrix(sample)))
+    router = vectors.sparkSession.sparkContext.broadcast(router)
 
     def route(batches):
         for batch in batches:
