@@ -25,6 +25,12 @@ def land_chunks(punches, folder, bounds):
         punches.filter((F.col("id") >= lo) & (F.col("id") < hi)).orderBy("id").coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_quiet_stream_reads_as_no_rows(spark):
+    nowhere = scratch() + "/state"
+    for read in (sessions.current_sessions, sessions.current_daily_hours, sessions.current_open_sessions):
+        assert read(spark, nowhere).collect() == []
+
+
 def test_session_stream_survives_a_restart(spark):
     folder = tables_dir("sf0.001")
     punches = read_table(spark, folder, "punches")
@@ -35,6 +41,9 @@ def test_session_stream_survives_a_restart(spark):
     land_chunks(punches, landing, list(zip(cuts[:2], cuts[1:3])))
     q = sessions.start_session_maintenance(spark, landing, enrolments, employees, out + "/state", out + "/ckpt")
     q.awaitTermination()
+    for name, shape in sessions.SHAPES.items():
+        stored = spark.read.parquet(f"{out}/state/{name}")
+        assert dict(stored.dtypes) == dict(spark.createDataFrame([], shape).dtypes)
     # Fold the first run's batches into snapshots between the two runs.
     last = spark.read.parquet(out + "/state/sessions").agg(F.max("batch")).first()[0]
     sessions.compact(spark, out + "/state", last)

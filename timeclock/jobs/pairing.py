@@ -71,17 +71,23 @@ def staged_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staged_raw_lines(t: Tables) -> DataFrame:
     """Raw exported lines numbered 1..n in record order, copies kept apart."""
-    return with_positions(t["raw_punches"], ["record_no"], "line_no")
+    used = t["raw_punches"].select("record_no", "datetime", "pid", "first_name", "io_status")
+    return with_positions(used, ["record_no"], "line_no")
 
 
 def punch_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return punch_stage(staged_raw_lines(Tables(spark, tables_dir)), "line_no")
 
 
-def csv_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    staged = punch_stage(staged_raw_lines(t), "line_no")
+def csv_sessions_of(t: Tables) -> DataFrame:
+    """UTC sessions of the exported lines; any line whose time or device id can't be read fails the job."""
+    # Written before pairing: filters would else drop bad lines before they are read.
+    staged = punch_stage(staged_raw_lines(t), "line_no").checkpoint(eager=True)
     identity_map = ident.identity_from_punches(staged, t["employees"])
     local = ops.source_sessions(staged, DEFAULT.csv_source)
     sessions = ops.employee_sessions(local, identity_map, with_hours=False, facility=DEFAULT.csv_facility)
     return sessions.select("employee_id", "check_in", "check_out", F.col("worked_hours"), "facility")
+
+
+def csv_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_sessions_of(Tables(spark, tables_dir))
