@@ -4,6 +4,7 @@ import dataclasses
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from timeclock.operators import pairing
 from timeclock.policy import DEFAULT
@@ -14,7 +15,7 @@ BOUNDS = (dt.date(2023, 12, 1), dt.date(2024, 1, 31))
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 @pytest.mark.parametrize("threshold", [0, 12])
@@ -26,6 +27,18 @@ def test_range_pairing_equals_window_pairing(spark, source, threshold):
     assert rows(split) == rows(plain)
 
 
+def test_hot_group_without_device_is_split_and_paired_alike(spark):
+    punches = read_table(spark, tables_dir("sf0.001"), "punches")
+    nobody = F.when(F.col("person_id") % 3 > 0, F.col("person_id"))
+    punches = punches.withColumn("person_id", nobody)
+    on = dataclasses.replace(DEFAULT, hot_group_rows=12)
+    hot = pairing.hot_groups(pairing.with_day(pairing.punch_hours_filter(punches)), on)
+    assert hot.where("person_id is null").count() > 0
+    plain = pairing.source_sessions(punches, "MSSQL", dataclasses.replace(DEFAULT, hot_group_rows=None))
+    split = pairing.source_sessions(punches, "MSSQL", on)
+    assert rows(split) == rows(plain)
+
+
 def test_range_flags_equal_window_flags(spark):
     punches = pairing.punch_hours_filter(read_table(spark, tables_dir("sf0.001"), "punches"))
     plain = pairing.mark_kept(punches, dataclasses.replace(DEFAULT, hot_group_rows=None))

@@ -57,21 +57,27 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def join_group(df: DataFrame, other: DataFrame, group: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal ``group`` columns, where NULL equals NULL; they are taken from ``df``."""
+    keys = {c: f"__key_{c}" for c in group}
+    same = F.lit(True)
+    for c, key in keys.items():
+        same = same & F.col(c).eqNullSafe(F.col(key))
+    return df.join(other.withColumnsRenamed(keys), same, how).drop(*keys.values())
+
+
 def hot_keys(df: DataFrame, group: list[str], threshold: int | None) -> DataFrame | None:
     """Keys of ``group`` holding more than ``threshold`` rows, or None when there are none.
 
     Counts are combined map-side; every hot key holds more than the threshold,
     so the hot set has at most total / threshold rows and is broadcast.
-    Keys with a NULL part stay on the ordinary path.
+    NULL is a value like others here; ``join_group`` finds the rows of such keys.
     """
     if threshold is None:
         return None
     ensure_checkpoint_dir(df.sparkSession)
-    not_null = F.lit(True)
-    for c in group:
-        not_null = not_null & F.col(c).isNotNull()
     counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.filter((F.col("__n") > F.lit(threshold)) & not_null).select(*group).checkpoint(eager=True)
+    hot = counts.filter(F.col("__n") > F.lit(threshold)).select(*group).checkpoint(eager=True)
     return None if hot.isEmpty() else F.broadcast(hot)
 
 
@@ -86,11 +92,11 @@ def number_within(df: DataFrame, group: list[str], order: list, name: str, thres
     window = Window.partitionBy(*group).orderBy(*order)
     if hot is None:
         return df.withColumn(name, F.row_number().over(window).cast("long"))
-    normal = df.join(hot, group, "left_anti").withColumn(name, F.row_number().over(window).cast("long"))
-    heavy = with_positions(df.join(hot, group, "left_semi"), [*group, *order], "__pos")
+    normal = join_group(df, hot, group, "left_anti").withColumn(name, F.row_number().over(window).cast("long"))
+    heavy = with_positions(join_group(df, hot, group, "left_semi"), [*group, *order], "__pos")
     starts = heavy.groupBy(*group).agg(F.min("__pos").alias("__start"))
     heavy = (
-        heavy.join(F.broadcast(starts), group)
+        join_group(heavy, F.broadcast(starts), group)
         .withColumn(name, (F.col("__pos") - F.col("__start") + F.lit(1)).cast("long"))
         .drop("__pos", "__start")
     )
@@ -118,13 +124,13 @@ def next_within(
         following = part.select(
             *group, (F.col(seq) - F.lit(1)).alias(seq), *[F.col(c).alias(prefix + c) for c in cols]
         )
-        return part.join(following, [*group, seq], "left")
+        return join_group(part, following, [*group, seq], "left")
 
     hot = hot_keys(df, group, threshold)
     if hot is None:
         return by_window(df)
-    normal = by_window(df.join(hot, group, "left_anti"))
-    heavy = by_join(df.join(hot, group, "left_semi"))
+    normal = by_window(join_group(df, hot, group, "left_anti"))
+    heavy = by_join(join_group(df, hot, group, "left_semi"))
     return normal.unionByName(heavy)
 
 
@@ -148,13 +154,13 @@ def number_and_next(
     hot = hot_keys(df, group, threshold)
     if hot is None:
         return by_window(df)
-    normal = by_window(df.join(hot, group, "left_anti"))
-    heavy = with_positions(df.join(hot, group, "left_semi"), [*group, *order], "__pos")
+    normal = by_window(join_group(df, hot, group, "left_anti"))
+    heavy = with_positions(join_group(df, hot, group, "left_semi"), [*group, *order], "__pos")
     starts = heavy.groupBy(*group).agg(F.min("__pos").alias("__start"))
     heavy = (
-        heavy.join(F.broadcast(starts), group)
+        join_group(heavy, F.broadcast(starts), group)
         .withColumn(name, (F.col("__pos") - F.col("__start") + F.lit(1)).cast("long"))
         .drop("__pos", "__start")
     )
     following = heavy.select(*group, (F.col(name) - F.lit(1)).alias(name), *[F.col(c).alias(prefix + c) for c in cols])
-    return normal.unionByName(heavy.join(following, [*group, name], "left"))
+    return normal.unionByName(join_group(heavy, following, [*group, name], "left"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeclock.functions import hours_between, is_blank, to_utc
-from timeclock.operators.ordering import hot_keys, with_positions
+from timeclock.operators.ordering import hot_keys, join_group, with_positions
 from timeclock.policy import DEFAULT, Policy
 
 GROUP = ["data_source", "person_id", "day"]
@@ -116,8 +116,8 @@ def mark_kept(punches: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     hot = hot_groups(grouped, policy)
     if hot is None:
         return _flags_by_windows(grouped, policy)
-    normal = _flags_by_windows(grouped.join(hot, GROUP, "left_anti"), policy)
-    heavy = _flags_by_ranges(grouped.join(hot, GROUP, "left_semi"), policy)
+    normal = _flags_by_windows(join_group(grouped, hot, GROUP, "left_anti"), policy)
+    heavy = _flags_by_ranges(join_group(grouped, hot, GROUP, "left_semi"), policy)
     return normal.unionByName(heavy)
 
 
@@ -145,7 +145,7 @@ def _number_by_ranges(kept: DataFrame) -> DataFrame:
     ordered = with_positions(kept, [*GROUP, "direction", "ts", "id"], "__pos_k")
     starts = ordered.groupBy(*GROUP, "direction").agg(F.min("__pos_k").alias("__start"))
     return (
-        ordered.join(F.broadcast(starts), [*GROUP, "direction"])
+        join_group(ordered, F.broadcast(starts), [*GROUP, "direction"])
         .withColumn("k", (F.col("__pos_k") - F.col("__start") + F.lit(1)).cast("long"))
         .drop("__pos_k", "__start")
     )
@@ -171,8 +171,8 @@ def punch_pairing(punches: DataFrame, in_token: str, out_token: str, policy: Pol
     if hot is None:
         numbered = _number_by_windows(kept(_flags_by_windows(grouped, policy)))
     else:
-        normal = _number_by_windows(kept(_flags_by_windows(grouped.join(hot, GROUP, "left_anti"), policy)))
-        heavy = _number_by_ranges(kept(_flags_by_ranges(grouped.join(hot, GROUP, "left_semi"), policy)))
+        normal = _number_by_windows(kept(_flags_by_windows(join_group(grouped, hot, GROUP, "left_anti"), policy)))
+        heavy = _number_by_ranges(kept(_flags_by_ranges(join_group(grouped, hot, GROUP, "left_semi"), policy)))
         numbered = normal.unionByName(heavy)
     is_in = F.col("direction") == F.lit(in_token)
     is_out = ~is_in
