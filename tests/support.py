@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = (
-    "raw_punches punches enrolments employees resources attendance leaves "
+    "raw_punches punches enrolments identity_map employees resources attendance leaves "
     "holiday_years holidays accounts leave_types"
 ).split()
 

@@ -6,12 +6,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timeclock.jobs.pairing import staged_sessions_of
-from timeclock.operators import approx, reports, staging
+from timeclock.jobs.identity import combined_map
+from timeclock.jobs.pairing import csv_sessions_of, staged_sessions_of
+from timeclock.operators import approx, audits, pairing, reports, staging
+from timeclock.operators.merge import KEY
 from timeclock.sources.tables import Tables
 
 ABSENT_FROM = dt.date(2023, 12, 1)
 ABSENT_TO = dt.date(2023, 12, 31)
+QUARTER_FROM = dt.date(2024, 1, 1)
+QUARTER_TO = dt.date(2024, 3, 31)
 
 
 def _attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,9 +38,11 @@ def monthly_hours_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.monthly_hours_by_facility(_attendance(spark, tables_dir))
 
 
-def absent_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def absent_days(
+    spark: SparkSession, tables_dir: str, date_from: dt.date = ABSENT_FROM, date_to: dt.date = ABSENT_TO
+) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.absent_days(t["employees"], t["attendance"], ABSENT_FROM, ABSENT_TO)
+    return reports.absent_days(t["employees"], t["attendance"], date_from, date_to)
 
 
 def late_early_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +75,29 @@ def holiday_work_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consolidated_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.consolidated_report(t["attendance"], t["employees"])
+    return reports.consolidated_report(t["attendance"], t["employees"], combined_map(t))
+
+
+def shift_pattern_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.shift_pattern_hours(_attendance(spark, tables_dir))
+
+
+def punch_direction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.punch_direction_audit(Tables(spark, tables_dir)["punches"])
+
+
+def punch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pairing.punch_outcomes(t["punches"], combined_map(t))
+
+
+def attendance_reconciliation(
+    spark: SparkSession, tables_dir: str, date_from: dt.date = QUARTER_FROM, date_to: dt.date = QUARTER_TO
+) -> DataFrame:
+    """Stored attendance against the sessions of the staged punches and the exported lines."""
+    t = Tables(spark, tables_dir)
+    supported = staged_sessions_of(t).select(*KEY).unionByName(csv_sessions_of(t).select(*KEY))
+    return audits.attendance_reconciliation(t["attendance"], supported, date_from, date_to)
 
 
 def punch_resends(spark: SparkSession, tables_dir: str) -> DataFrame:

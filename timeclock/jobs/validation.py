@@ -36,7 +36,10 @@ def attendance_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invalid_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     attendance = Tables(spark, tables_dir)["attendance"]
-    return validation.invalid_day_flags(attendance, _range_events(attendance))
+    events = _range_events(attendance)
+    return validation.revise_range(
+        attendance, RANGE_FROM, RANGE_TO, lambda rows: validation.invalid_day_flags(rows, events)
+    )
 
 
 def hours_fill_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +51,10 @@ def hours_fill_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hours_revalidate_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     attendance = Tables(spark, tables_dir)["attendance"]
-    return validation.hours_revalidate_range(attendance, _range_events(attendance))
+    events = _range_events(attendance)
+    return validation.revise_range(
+        attendance, RANGE_FROM, RANGE_TO, lambda rows: validation.hours_revalidate_range(rows, events)
+    )
 
 
 def remarked_rows_purge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeclock.functions import is_blank, to_local
+from timeclock.functions import is_blank, to_utc
 from timeclock.policy import DEFAULT, Policy
 from timeclock.schemas import ATTENDANCE_COLUMNS
 
@@ -40,10 +40,9 @@ def facility_month_replace(
     is a constant to the scan of attendance. With no punches nothing is dropped.
     """
     latest = punches.filter(F.col("data_source") == F.lit(source)).agg(F.max("ts").alias("m")).scalar()
-    start = F.trunc(latest, "month").cast("timestamp_ntz")
-    end = F.add_months(F.trunc(latest, "month"), 1).cast("timestamp_ntz")
-    local_in = to_local("check_in", policy)
-    doomed = (F.col("facility") == F.lit(facility)) & (local_in >= start) & (local_in < end)
+    start = to_utc(F.trunc(latest, "month").cast("timestamp_ntz"), policy)
+    end = to_utc(F.add_months(F.trunc(latest, "month"), 1).cast("timestamp_ntz"), policy)
+    doomed = (F.col("facility") == F.lit(facility)) & (F.col("check_in") >= start) & (F.col("check_in") < end)
     return attendance.filter(~F.coalesce(doomed, F.lit(False)))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeclock.functions import hours_between, is_blank, to_utc
-from timeclock.operators.ordering import hot_keys, join_group, with_positions
+from timeclock.operators.ordering import broadcast_if_small, hot_keys, join_group, with_positions
 from timeclock.policy import DEFAULT, Policy
 
 GROUP = ["data_source", "person_id", "day"]
@@ -53,6 +53,13 @@ def _out_token(policy: Policy):
     )
 
 
+def _in_token(policy: Policy):
+    return (
+        F.when(F.col("data_source") == F.lit(policy.csv_source), F.lit(policy.csv_in_token))
+        .when(F.col("data_source") == F.lit(policy.staged_source), F.lit(policy.staged_in_token))
+    )
+
+
 def _flags_by_windows(grouped: DataFrame, policy: Policy) -> DataFrame:
     by_id = Window.partitionBy(*GROUP).orderBy("id")
     by_time = Window.partitionBy(*GROUP).orderBy("ts", "id")
@@ -131,21 +138,21 @@ def leading_out_drop(punches: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     return mark_kept(punches, policy).filter(~F.col("__leading_out")).select(*punches.columns)
 
 
-def _number_by_windows(kept: DataFrame) -> DataFrame:
-    order = Window.partitionBy(*GROUP, "direction").orderBy("ts", "id")
+def _number_by_windows(kept: DataFrame, side: str = "direction") -> DataFrame:
+    order = Window.partitionBy(*GROUP, side).orderBy("ts", "id")
     return kept.withColumn("k", F.row_number().over(order).cast("long"))
 
 
-def _number_by_ranges(kept: DataFrame) -> DataFrame:
-    """k from consecutive positions in (group, direction, ts, id) order minus each run's first position.
+def _number_by_ranges(kept: DataFrame, side: str = "direction") -> DataFrame:
+    """k from consecutive positions in (group, side, ts, id) order minus each run's first position.
 
-    The first positions form one row per hot group and direction, a set bounded
+    The first positions form one row per hot group and side, a set bounded
     by the hot-group count, and are broadcast.
     """
-    ordered = with_positions(kept, [*GROUP, "direction", "ts", "id"], "__pos_k")
-    starts = ordered.groupBy(*GROUP, "direction").agg(F.min("__pos_k").alias("__start"))
+    ordered = with_positions(kept, [*GROUP, side, "ts", "id"], "__pos_k")
+    starts = ordered.groupBy(*GROUP, side).agg(F.min("__pos_k").alias("__start"))
     return (
-        join_group(ordered, F.broadcast(starts), [*GROUP, "direction"])
+        join_group(ordered, F.broadcast(starts), [*GROUP, side])
         .withColumn("k", (F.col("__pos_k") - F.col("__start") + F.lit(1)).cast("long"))
         .drop("__pos_k", "__start")
     )
@@ -186,6 +193,60 @@ def punch_pairing(punches: DataFrame, in_token: str, out_token: str, policy: Pol
     return sessions.filter(F.col("in_id").isNotNull())
 
 
+def _paired_outcomes(punches: DataFrame, policy: Policy) -> DataFrame:
+    """Outcome and partner of hour-filtered punches of known sources."""
+    lost = F.col("__collapsed") | F.col("__leading_out")
+    end = F.when(~lost & (F.col("direction") == _in_token(policy)), F.lit("entry")).when(
+        ~lost & (F.col("direction") == _out_token(policy)), F.lit("exit")
+    )
+    grouped = with_day(punches)
+    hot = hot_groups(grouped, policy)
+    if hot is None:
+        numbered = _number_by_windows(_flags_by_windows(grouped, policy).withColumn("__end", end), "__end")
+    else:
+        normal = _flags_by_windows(join_group(grouped, hot, GROUP, "left_anti"), policy).withColumn("__end", end)
+        heavy = _flags_by_ranges(join_group(grouped, hot, GROUP, "left_semi"), policy).withColumn("__end", end)
+        numbered = _number_by_windows(normal, "__end").unionByName(_number_by_ranges(heavy, "__end"))
+    # At most one entry, one exit and one lost punch share a number.
+    same_number = Window.partitionBy(*GROUP, "k")
+    entry = F.max(F.when(F.col("__end") == "entry", F.col("id"))).over(same_number)
+    leave = F.max(F.when(F.col("__end") == "exit", F.col("id"))).over(same_number)
+    partner = F.when(F.col("__end") == "entry", leave).when(F.col("__end") == "exit", entry)
+    outcome = (
+        F.when(F.col("__collapsed"), F.lit("repeated_direction"))
+        .when(F.col("__leading_out"), F.lit("leading_exit"))
+        .when(F.col("__end").isNull(), F.lit("unknown_direction"))
+        .when(F.col("partner_id").isNotNull(), F.lit("paired"))
+        .when(F.col("__end") == "entry", F.lit("open_entry"))
+        .otherwise(F.lit("surplus_exit"))
+    )
+    return numbered.withColumn("partner_id", partner).withColumn("outcome", outcome)
+
+
+def punch_outcomes(punches: DataFrame, identity_map: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """What became of every punch, and the punch it is paired with.
+
+    Punches of unknown sources, of devices mapped to nobody and outside the
+    accepted hours are told apart first; the rest are flagged and paired as
+    sessions are, each source with its own tokens.
+    """
+    devices = identity_map.select("data_source", "person_id", F.lit(True).alias("__mapped")).distinct()
+    known = F.coalesce(F.col("data_source").isin(policy.csv_source, policy.staged_source), F.lit(False))
+    timely = F.coalesce(F.hour("ts").between(policy.first_punch_hour, policy.last_punch_hour), F.lit(False))
+    early = (
+        F.when(~known, F.lit("unknown_source"))
+        .when(F.col("__mapped").isNull(), F.lit("unmapped"))
+        .when(~timely, F.lit("outside_hours"))
+    )
+    used = punches.select("id", "ts", "person_id", "direction", "data_source")
+    looked_up = used.join(broadcast_if_small(devices, policy.broadcast_row_limit), ["data_source", "person_id"], "left")
+    judged = looked_up.withColumn("outcome", early).drop("__mapped")
+    set_aside = judged.filter(F.col("outcome").isNotNull()).withColumn("partner_id", F.lit(None).cast("long"))
+    paired = _paired_outcomes(judged.filter(F.col("outcome").isNull()).drop("outcome"), policy)
+    columns = ["id", "data_source", "person_id", "outcome", "partner_id"]
+    return set_aside.select(*columns).unionByName(paired.select(*columns))
+
+
 def sessions_to_utc(sessions: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     """Both ends shifted from local time to UTC; NULL stays NULL."""
     return sessions.withColumn("check_in", to_utc("check_in", policy)).withColumn(

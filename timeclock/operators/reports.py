@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeclock.functions import hours_between, micros_of_day, midnight, to_local
+from timeclock.functions import hours_between, micros_of_day, midnight, to_local, to_utc
+from timeclock.functions.clock import MICROS_PER_HOUR
+from timeclock.operators.identity import employee_facilities
 from timeclock.operators.leave import MICROS_PER_MINUTE
 from timeclock.operators.ordering import number_within
 from timeclock.policy import DEFAULT, Policy
@@ -93,12 +95,12 @@ def absent_days(
         .withColumn("__holidays", holiday_days)
         .select(F.col("id").alias("employee_id"), F.explode(workdays).alias("day"))
     )
-    lo = midnight(date_from)
-    hi = midnight(date_to + dt.timedelta(days=1))
-    local_in = to_local("check_in", policy)
+    # The bounds are moved to UTC, not the column to local time, so they reach the Parquet scan.
+    lo = to_utc(midnight(date_from), policy)
+    hi = to_utc(midnight(date_to + dt.timedelta(days=1)), policy)
     present = (
-        attendance.filter((local_in >= lo) & (local_in < hi))
-        .select("employee_id", F.to_date(local_in).alias("day"))
+        attendance.filter((F.col("check_in") >= lo) & (F.col("check_in") < hi))
+        .select("employee_id", F.to_date(to_local("check_in", policy)).alias("day"))
         .distinct()
     )
     return expected.join(present, ["employee_id", "day"], "left_anti")
@@ -257,44 +259,79 @@ def holiday_work_conflicts(attendance: DataFrame, policy: Policy = DEFAULT) -> D
     )
 
 
-def consolidated_report(attendance: DataFrame, employees: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
-    """Per employee and local month: worked, holiday and leave hours, days present and flagged days.
+def shift_pattern_hours(attendance: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """Hours on site per employee, inside and outside the local office day.
 
-    The report users read: one line per employee and month with the
-    employee's code and name, punched hours and sessions, open sessions,
-    credited holiday and leave hours, days with any punched row, and days
-    flagged 'Invalid entries'.
+    The office time of a row is the office time from a fixed date to its
+    check-out less that to its check-in, so a row of many days stays one row.
+    Rows that are open or don't end after they start cover nothing. Time is
+    added in whole microseconds.
+    """
+    office = (policy.office_end_minute - policy.office_start_minute) * MICROS_PER_MINUTE
+
+    def office_time_until(col: str):
+        local = to_local(col, policy)
+        today = micros_of_day(local) - F.lit(policy.office_start_minute * MICROS_PER_MINUTE)
+        return F.unix_date(F.to_date(local)).cast("long") * F.lit(office) + F.greatest(
+            F.lit(0).cast("long"), F.least(F.lit(office).cast("long"), today)
+        )
+
+    covers = F.col("check_out") > F.col("check_in")
+    inside = F.when(covers, office_time_until("check_out") - office_time_until("check_in")).otherwise(F.lit(0))
+    covered = F.when(covers, F.timestamp_diff("MICROSECOND", F.col("check_in"), F.col("check_out"))).otherwise(F.lit(0))
+    return (
+        attendance.filter(is_punched(policy))
+        .groupBy("employee_id")
+        .agg(F.sum(inside).alias("__inside"), F.sum(covered).alias("__covered"))
+        .select(
+            "employee_id",
+            (F.col("__inside") / F.lit(MICROS_PER_HOUR)).alias("office_hours"),
+            ((F.col("__covered") - F.col("__inside")) / F.lit(MICROS_PER_HOUR)).alias("outside_hours"),
+        )
+    )
+
+
+def consolidated_report(
+    attendance: DataFrame, employees: DataFrame, identity_map: DataFrame, policy: Policy = DEFAULT
+) -> DataFrame:
+    """The report users read: one line per employee and local month of check-in.
+
+    It shows the employee's code, name and sites, days with punched work,
+    punched, holiday and leave hours with their total, days flagged 'Invalid
+    entries' and days with a row that still lacks hours.
     """
-    month = F.trunc(F.to_date(to_local("check_in", policy)), "month")
     local_day = F.to_date(to_local("check_in", policy))
     punched = is_punched(policy)
-    holiday = F.coalesce(F.col("facility") == F.lit(policy.holiday_facility), F.lit(False))
-    leave = F.coalesce(F.col("facility") == F.lit(policy.leave_facility), F.lit(False))
+
+    def hours(kind):
+        return F.coalesce(F.sum(F.when(kind, F.col("worked_hours"))), F.lit(0.0))
+
     per_month = (
         attendance.filter(F.col("check_in").isNotNull())
-        .groupBy("employee_id", month.alias("month"))
+        .groupBy("employee_id", F.trunc(local_day, "month").alias("month"))
         .agg(
-            F.count(F.when(punched, 1)).alias("sessions"),
-            F.count(F.when(punched & F.col("check_out").isNull(), 1)).alias("open_sessions"),
-            F.coalesce(F.sum(F.when(punched, F.col("worked_hours"))), F.lit(0.0)).alias("worked_hours"),
-            F.coalesce(F.sum(F.when(holiday, F.col("worked_hours"))), F.lit(0.0)).alias("holiday_hours"),
-            F.coalesce(F.sum(F.when(leave, F.col("worked_hours"))), F.lit(0.0)).alias("leave_hours"),
-            F.count_distinct(F.when(punched, local_day)).alias("days_present"),
-            F.count_distinct(F.when(F.col("remarks") == F.lit(policy.invalid_remark), local_day)).alias("flagged_days"),
+            F.count_distinct(F.when(punched, local_day)).alias("days_worked"),
+            hours(punched).alias("worked_hours"),
+            hours(F.col("facility") == F.lit(policy.holiday_facility)).alias("holiday_hours"),
+            hours(F.col("facility") == F.lit(policy.leave_facility)).alias("leave_hours"),
+            F.count_distinct(F.when(F.col("remarks") == F.lit(policy.invalid_remark), local_day)).alias("invalid_days"),
+            F.count_distinct(F.when(F.col("worked_hours").isNull(), local_day)).alias("pending_days"),
         )
     )
-    people = employees.select(F.col("id").alias("employee_id"), F.col("emp_id").alias("employee_code"), "name", "active")
+    people = employees.select(
+        F.col("id").alias("employee_id"), F.col("emp_id").alias("employee_code"), F.col("name").alias("employee_name")
+    ).join(employee_facilities(employees, identity_map, policy), "employee_id")
     return per_month.join(people, "employee_id", "left").select(
         "employee_id",
-        "employee_code",
-        "name",
-        "active",
         "month",
-        "sessions",
-        "open_sessions",
+        "employee_code",
+        "employee_name",
+        "facilities",
+        "days_worked",
         "worked_hours",
         "holiday_hours",
         "leave_hours",
-        "days_present",
-        "flagged_days",
+        (F.col("worked_hours") + F.col("holiday_hours") + F.col("leave_hours")).alias("total_hours"),
+        "invalid_days",
+        "pending_days",
     )
