@@ -71,14 +71,7 @@ def test_heavy_devices_cover_every_device_above_one_percent(spark, folder):
     punches = Tables(spark, folder)["punches"]
     total = punches.count()
     exact = {(r["data_source"], r["person_id"]): r["n"] for r in punches.groupBy("data_source", "person_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert len(got) <= 20
-    heavy = {key for key, n in exact.items() if n > 0.01 * total}
-    if len(heavy) <= 20:
-        assert heavy <= got.keys()
-    else:
-        # More devices pass 1% than fit in 20 rows: the 20 returned are the heaviest.
-        assert got.keys() <= heavy and len(got) == 20
-        assert min(exact[k] for k in got) >= max(exact[k] for k in exact if k not in got)
+    assert got.keys() == {key for key, n in exact.items() if n > 0.01 * total}
     for key, est in got.items():
         assert abs(est - exact[key]) <= 0.001 * total
 

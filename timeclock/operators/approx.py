@@ -40,11 +40,12 @@ def approx_arrival_quantiles(sessions: DataFrame, policy: Policy = DEFAULT, accu
     )
 
 
-def approx_heavy_devices(punches: DataFrame, top: int = 20) -> DataFrame:
-    """The ``top`` devices by punch count.
+def approx_heavy_devices(punches: DataFrame, share: float = 0.01) -> DataFrame:
+    """Every device that made more than ``share`` of all punches; NULL is a device like others.
 
-    Counts are combined map-side per device, and the top-k is taken per task
-    before a final merge, so a device holding most punches costs one row.
+    Counts are combined map-side, so a device holding most punches costs one
+    row per task. At most 1 / ``share`` devices can qualify.
     """
+    total = punches.agg(F.count(F.lit(1))).scalar()
     counts = punches.groupBy("data_source", "person_id").agg(F.count(F.lit(1)).cast("double").alias("estimated_count"))
-    return counts.orderBy(F.col("estimated_count").desc(), "data_source", "person_id").limit(top)
+    return counts.filter(F.col("estimated_count") > total * F.lit(share))

@@ -17,6 +17,9 @@ _TIE = "__tie"
 _PART = "__part"
 _MONO = "__mono"
 
+# Hash buckets in which groups are counted when hot ones are looked for.
+_BUCKETS = 16_384
+
 
 def with_positions(df: DataFrame, order: list[str | Column], name: str, start: int = 1) -> DataFrame:
     """Add ``name``: a unique consecutive position (from ``start``) in ``order``.
@@ -69,14 +72,25 @@ def join_group(df: DataFrame, other: DataFrame, group: list[str], how: str = "in
 def hot_keys(df: DataFrame, group: list[str], threshold: int | None) -> DataFrame | None:
     """Keys of ``group`` holding more than ``threshold`` rows, or None when there are none.
 
-    Counts are combined map-side; every hot key holds more than the threshold,
-    so the hot set has at most total / threshold rows and is broadcast.
-    NULL is a value like others here; ``join_group`` finds the rows of such keys.
+    Rows are first counted per hash bucket of the key, which folds to few rows
+    in each task: a group is hot only if its bucket is. Keys are counted in hot
+    buckets alone. Every hot key holds more than the threshold, so the hot set
+    has at most total / threshold rows and is broadcast. NULL is a value like
+    others here; ``join_group`` finds the rows of such keys.
     """
     if threshold is None:
         return None
-    ensure_checkpoint_dir(df.sparkSession)
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
+    spark = df.sparkSession
+    bucket = F.pmod(F.xxhash64(*group), F.lit(_BUCKETS)).cast("int")
+    sizes = df.groupBy(bucket.alias("__bucket")).agg(F.count(F.lit(1)).alias("__n"))
+    full = [(r["__bucket"],) for r in sizes.filter(F.col("__n") > F.lit(threshold)).collect()]
+    if not full:
+        return None
+    ensure_checkpoint_dir(spark)
+    suspects = df.withColumn("__bucket", bucket).join(
+        F.broadcast(spark.createDataFrame(full, "__bucket int")), "__bucket", "left_semi"
+    )
+    counts = suspects.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
     hot = counts.filter(F.col("__n") > F.lit(threshold)).select(*group).checkpoint(eager=True)
     return None if hot.isEmpty() else F.broadcast(hot)
 
