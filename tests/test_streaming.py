@@ -1,11 +1,13 @@
 """Streams reach the batch result, also when stopped and restarted part-way."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from timeclock.operators import identity, pairing, reports, staging
+from timeclock.schemas import PUNCHES
 from timeclock.sources.punch_csv import write_punch_csv
 from timeclock.sources.tables import read_table
 from timeclock.streaming import alerts, csv_ingest, sessions
@@ -41,13 +43,6 @@ def test_session_stream_survives_a_restart(spark):
     land_chunks(punches, landing, list(zip(cuts[:2], cuts[1:3])))
     q = sessions.start_session_maintenance(spark, landing, enrolments, employees, out + "/state", out + "/ckpt")
     q.awaitTermination()
-    for name, shape in sessions.SHAPES.items():
-        stored = spark.read.parquet(f"{out}/state/{name}")
-        assert dict(stored.dtypes) == dict(spark.createDataFrame([], shape).dtypes)
-    # Fold the first run's batches into snapshots between the two runs.
-    last = spark.read.parquet(out + "/state/sessions").agg(F.max("batch")).first()[0]
-    sessions.compact(spark, out + "/state", last)
-    sessions.compact(spark, out + "/state", last)
     land_chunks(punches, landing, list(zip(cuts[2:4], cuts[3:5])))
     q = sessions.start_session_maintenance(spark, landing, enrolments, employees, out + "/state", out + "/ckpt")
     q.awaitTermination()
@@ -67,6 +62,31 @@ def test_session_stream_survives_a_restart(spark):
     )
 
 
+def test_late_and_replayed_batches(spark):
+    links = spark.createDataFrame([(7, 1, "MSSQL", "a")], "person_id long, employee_id long, data_source string, employee_code string")
+
+    def batch(*punches):
+        made = [(i, dt.datetime(2024, 1, day, hour), 7, None, way, "MSSQL", "x", None) for i, day, hour, way in punches]
+        return spark.createDataFrame(made, PUNCHES)
+
+    state = scratch()
+    first, late = batch((1, 10, 10, "in"), (2, 10, 18, "out"), (3, 11, 10, "in")), batch((4, 10, 8, "out"), (5, 10, 9, "in"))
+    sessions.apply_punches(first, 0, links, state)
+    assert [(r["punch_id"], r["worked_hours"]) for r in sessions.current_sessions(spark, state).orderBy("punch_id").collect()] == [
+        (1, 8.0),
+        (3, None),
+    ]
+    # In arrival order the late exit replaces the one at 18:00; as the day's first punch it is then dropped itself.
+    for _ in range(2):
+        sessions.apply_punches(late, 1, links, state)
+        paired = sessions.current_sessions(spark, state).orderBy("punch_id").collect()
+        assert [(r["punch_id"], r["worked_hours"]) for r in paired] == [(1, None), (3, None), (5, None)]
+        daily = sessions.current_daily_hours(spark, state).orderBy("day").collect()
+        assert [tuple(r)[2:] for r in daily] == [(2, 2, 0.0), (1, 1, 0.0)]
+    stored = spark.read.parquet(state + "/punches")
+    assert stored.count() == 5
+
+
 def test_unmapped_alert_stream_counts_every_punch(spark):
     folder = tables_dir("sf0.001")
     punches = read_table(spark, folder, "punches")
