@@ -107,17 +107,14 @@ def insert_if_absent(attendance: DataFrame, rows: DataFrame, order_col: str) ->
 def punch_error_writeback(punches: DataFrame, offers: DataFrame, source: str, policy: Policy = DEFAULT) -> DataFrame:
     """Clear the source's errors, then mark each rejected session's check-in punch.
 
-    Rejected punch ids are distinct and joined on the unique punch id.
+    Rejected punch ids are distinct and joined on the unique punch id. Only
+    the source's own punches meet them; the others pass on as scanned.
     """
     rejected = offers.filter(~F.col("accepted")).select(F.col("punch_id").alias("id")).distinct()
-    marked = punches.join(rejected.withColumn("__rejected", F.lit(True)), "id", "left")
-    own = F.col("data_source") == F.lit(source)
-    errors = (
-        F.when(own & F.col("__rejected").isNotNull(), F.lit(policy.reject_reason))
-        .when(own, F.lit(None).cast("string"))
-        .otherwise(F.col("errors_desc"))
-    )
-    return marked.withColumn("errors_desc", errors).select(*punches.columns)
+    own = punches.filter(F.col("data_source") == F.lit(source)).drop("errors_desc")
+    marked = own.join(rejected.withColumn("errors_desc", F.lit(policy.reject_reason)), "id", "left")
+    others = punches.filter(~F.col("data_source").eqNullSafe(F.lit(source)))
+    return others.unionByName(marked.select(*punches.columns))
 
 
 def remarked_rows_purge(attendance: DataFrame, policy: Policy = DEFAULT, literal: bool = False) -> DataFrame:
