@@ -2,7 +2,7 @@
 
 import random
 
-from timeclock.llm.main_text import extract_main_text, main_text, pieces
+from timeclock.llm.main_text import extract_main_text, learn_weights, main_text, pieces
 
 
 def page(rng, marked=True):
@@ -33,3 +33,16 @@ def test_references_white_space_and_broken_markup():
     assert main_text("<p>one two three four<script>x", {}) == "one two three four"
     assert main_text("text <a href='b>c'>link</a> more<", {}) == "text link more<"
     assert len(pieces("<a '" * 20_000)) >= 0 and main_text("<p>word " * 50_000, {"<p>": -0.1}).count("\n") == 49_999
+
+
+def test_long_asides_and_lists_leave_an_article_whole(spark):
+    rng = random.Random(2)
+    pages = spark.createDataFrame([(page(rng)[0],) for _ in range(50)], "html string")
+    some = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    advert = f"<div class='ad'>{some('buy', 300)}</div><form><ul>{'<li>field</li>' * 50}</ul></form>"
+    items = "<ul><li>one</li><li>two</li><li>three</li></ul>"
+    parts = [some("first", 20), some("middle", 90), some("last", 6)]
+    html = f"<body><nav><ul><li>home</li></ul></nav><div><p>{parts[0]}</p>{advert}{items}<p>{parts[1]}</p>{advert}{items}<p>{parts[2]}</p>{advert}{items}</div></body>"
+    listed = ["one", "two", "three"]
+    whole = "\n".join([parts[0], *listed, parts[1], *listed, parts[2], *listed])
+    assert main_text(html, learn_weights(pages)) == main_text(html, {}) == whole

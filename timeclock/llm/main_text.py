@@ -1,8 +1,10 @@
 """Take the main text out of web pages by a maximum-scoring stretch.
 
 A page is a row of words and tags. Words of running text score positive, tags
-and words of menus or notices negative, with weights counted on pages that mark
-their article. One linear scan finds the stretch with the highest sum.
+and words of other parts negative, with weights counted on pages that mark their
+article. One linear scan finds the stretch with the highest sum. Asides such as
+menus, adverts and forms are never printed and score nothing, so that the text
+around a long one stays together.
 """
 
 from __future__ import annotations
@@ -46,6 +48,10 @@ _ASIDE_NAMES = set(
     "related respond share sidebar social sponsored subscribe".split()
 )
 _ARTICLE = {"article", "main"}
+#: Weights of tags that no marked page has outside of asides; others cost least, so short list items count.
+_USUAL = {"<a>": -0.5}
+#: Stands for all contexts in asides, which need no weights of their own.
+_ANY_ASIDE = "aside"
 
 
 @dataclass
@@ -96,7 +102,9 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     best = total = 0.0
     start, chosen = 0, (0, 0)
     for i, piece in enumerate(row):
-        usual = (-1.0 if piece.aside else 1.0) if piece.words else -0.5
+        if piece.aside:
+            continue
+        usual = 1.0 if piece.words else _USUAL.get(piece.context, -0.1)
         total += weights.get(piece.context, usual) * max(1, piece.words) if piece.words or not piece.text.isspace() else 0
         if total <= 0:
             total, start = 0.0, i + 1
@@ -119,7 +127,8 @@ def _context_counts(batches):
         inside, outside = Counter(), Counter()
         for page in batch.column(0).to_pylist():
             for piece in pieces(page):
-                (inside if piece.article and not piece.aside else outside)[piece.context] += max(1, piece.words)
+                context = _ANY_ASIDE if piece.aside else piece.context
+                (inside if piece.article and not piece.aside else outside)[context] += max(1, piece.words)
         keys = sorted({*inside, *outside})
         columns = [pa.array(keys, pa.string()), *(pa.array([c[k] for k in keys], pa.int64()) for c in (inside, outside))]
         yield pa.RecordBatch.from_arrays(columns, ["context", "inside", "outside"])
@@ -129,8 +138,10 @@ def learn_weights(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> dict[str
     """Weights of words by the block they are in, and of tags, from pages that mark their article.
 
     A weight is how much likelier the context is inside an article than
-    outside, as a logarithm; a tag's weight is negative at any rate. Tags that
-    mark the article itself have none, so pages without them are judged alike.
+    outside, as a logarithm; a tag's weight is negative at any rate. What is in
+    asides counts as outside, but not against the same context elsewhere: lists
+    in menus say nothing about lists in articles. Tags that mark the article
+    itself have no weight, so pages without them are judged alike.
     """
     marked = pages.select("html").where(F.lower("html").rlike("<article[ >]"))
     share = min(1.0, max_pages / max(1, marked.count()))
@@ -139,12 +150,14 @@ def learn_weights(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> dict[str
     counts = counts.agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
     rows = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "context").limit(CONTEXTS).collect()
     total = [sum(r[i] for r in rows) + 1 for i in (1, 2)]
+    # One more piece is shared out like all others, so a rare context found only in articles still scores positive.
+    shared = [t / sum(total) for t in total]
     weights = {}
     for context, inside, outside in rows:
-        weight = float(np.log((inside + 0.5) / total[0]) - np.log((outside + 0.5) / total[1]))
+        weight = float(np.log((inside + shared[0]) / total[0]) - np.log((outside + shared[1]) / total[1]))
         if context.startswith("in "):
             weights[context] = max(-3.0, min(3.0, weight))
-        elif context not in {f"<{tag}>" for tag in _ARTICLE}:
+        elif context not in {_ANY_ASIDE, *(f"<{tag}>" for tag in _ARTICLE)}:
             weights[context] = max(-3.0, min(-0.1, weight))
     return weights
 
