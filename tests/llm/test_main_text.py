@@ -46,3 +46,19 @@ def test_long_asides_and_lists_leave_an_article_whole(spark):
     listed = ["one", "two", "three"]
     whole = "\n".join([parts[0], *listed, parts[1], *listed, parts[2], *listed])
     assert main_text(html, learn_weights(pages)) == main_text(html, {}) == whole
+
+
+def test_names_and_forms_around_an_article_hide_nothing():
+    text = "<h1>title of it</h1><p>some words of an article</p>"
+    menu = "<div class='menu'>home</div><div id='comments'><article>well said</article></div>"
+    for around in (
+        "<html class='menu'><body class='has-sidebar sidebar'><article>{}</article>",
+        "<article class='post share'>{}</article>",
+        "<main id='content-with-menu' role='banner'>{}</main>",
+        "<div class='share'><article>{}</article></div>",
+        "<form><div class='menu'><article>{}</article></div></form>",
+    ):
+        assert main_text(around.format(text) + menu, {}) == "title of it\nsome words of an article"
+    for around in ("<div id='content-with-menu'>{}</div>", "<form><div>{}</div></form>"):
+        assert main_text(around.format(text) + "<nav>home</nav>", {}) == "title of it\nsome words of an article"
+    assert main_text(f"<div>{text}</div><form>your name</form>", {}) == "title of it\nsome words of an article"

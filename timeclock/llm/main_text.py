@@ -41,12 +41,15 @@ _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: These close an open element of their own kind.
 _SINGLE = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-#: Elements, and words in class, id or role, that hold no part of an article.
+#: Elements, and whole names in class, id or role, that hold no part of an article.
 _ASIDE = set("nav header footer aside form menu dialog".split())
 _ASIDE_NAMES = set(
     "ad ads advert advertisement banner comment comments cookie cookies footer header menu nav navigation newsletter notice popup promo "
-    "related respond share sidebar social sponsored subscribe".split()
+    "related respond share sidebar social sponsored subscribe "
+    "comment-list comments-area cookie-banner cookie-notice main-navigation nav-menu related-posts share-buttons site-footer site-header widget-area".split()
 )
+#: Asides that may have articles of their own, such as comments, beside the page's.
+_OTHERS = set("aside comment comments comment-list comments-area related related-posts respond".split())
 _ARTICLE = {"article", "main"}
 #: Weights of tags that no marked page has outside of asides; others cost least, so short list items count.
 _USUAL = {"<a>": -0.5}
@@ -66,33 +69,79 @@ class Piece:
     article: bool
 
 
+@dataclass
+class Element:
+    """An element that parts blocks, with the articles and words in it."""
+
+    tag: str
+    context: str
+    names: set[str]
+    outer: Element | None
+    article: bool
+    articles: int
+    words: int
+    aside: bool = False
+
+    def is_aside(self, articles: int, words: int) -> bool:
+        """Whether it holds no part of the article, on a page of so many articles and words.
+
+        What encloses an article is none, unless it is a place for others'
+        articles and the page has more. Nor is a form around most of the page.
+        """
+        if self.tag in _ARTICLE or self.tag in ("html", "body"):
+            return False
+        marks = {self.tag} & _ASIDE | self.names & _ASIDE_NAMES
+        if self.articles:
+            return bool(marks & _OTHERS) and self.articles < articles
+        return bool(marks - {"form"}) or "form" in marks and 2 * self.words <= words
+
+
 def pieces(page: str) -> list[Piece]:
     """Tags and texts of a page in order; scripts, styles and comments are left out."""
     found: list[Piece] = []
-    open_tags: list[tuple[str, str, bool, bool]] = []  # name, context, aside, article
+    within: list[Element] = []
+    top = Element("", "", set(), None, False, 0, 0)
+    elements, open_elements = [], [top]
+    articles = words = 0
+
+    def close(at: int) -> None:
+        for element in open_elements[at:]:
+            element.articles, element.words = articles - element.articles, words - element.words
+        del open_elements[at:]
+
     for m in _TOKEN.finditer(page):
-        _, context, aside, article = open_tags[-1] if open_tags else ("", "", False, False)
+        element = open_elements[-1]
+        context = element.context
         if m["text"]:
             text = html.unescape(m["text"])
-            found.append(Piece(f"in {context}", len(text.split()), text, False, aside, article))
+            found.append(Piece(f"in {context}", len(text.split()), text, False, False, element.article))
+            words += found[-1].words
         elif m["tag"]:
             tag = m["tag"].lower()
             if m["end"]:
-                at = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
+                at = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag), None)
                 if at is not None and tag not in _INLINE:
-                    del open_tags[at:]
+                    close(at)
             elif tag not in _INLINE and tag not in _VOID:
-                if tag in _SINGLE and open_tags and open_tags[-1][0] == tag:
-                    open_tags.pop()
-                _, context, aside, article = open_tags[-1] if open_tags else ("", "", False, False)
-                names = {x for n in _NAMES.findall(m["attributes"]) for x in re.split(r"[^a-z]+", "".join(n).lower()) if x}
-                aside = aside or tag in _ASIDE or bool(names & _ASIDE_NAMES)
+                if tag in _SINGLE and element.tag == tag:
+                    close(-1)
+                outer = open_elements[-1]
+                values = ["".join(n).lower() for n in _NAMES.findall(m["attributes"])]
+                context = outer.context
                 if tag not in _ARTICLE:
-                    context = ".".join([tag, *sorted(names)])
-                open_tags.append((tag, context, aside, article or tag in _ARTICLE))
-            elif tag == "a":
-                context += " a"
-            found.append(Piece(f"<{tag}>", 0, " " if tag == "br" else "", tag not in _INLINE, aside, article))
+                    context = ".".join([tag, *sorted({x for v in values for x in re.split(r"[^a-z]+", v) if x})])
+                element = Element(tag, context, {x for v in values for x in v.split()}, outer, outer.article or tag in _ARTICLE, articles, words)
+                articles += tag in _ARTICLE
+                elements.append(element)
+                open_elements.append(element)
+            found.append(Piece(f"<{tag}>", 0, " " if tag == "br" else "", tag not in _INLINE, False, element.article))
+        if len(within) < len(found):
+            within.append(element)
+    close(1)
+    for element in elements:
+        element.aside = element.outer.aside or element.is_aside(articles, words)
+    for piece, element in zip(found, within, strict=True):
+        piece.aside = element.aside
     return found
 
 
