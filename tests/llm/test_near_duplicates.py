@@ -62,12 +62,14 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, group_rows):
 
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
-    rows = [(5, text), (3, text + " more"), (None, text), (7, "other"), (7, "another"), (None, None), (8, ""), (7, "other")]
+    rows = [(5, text), (3, text + " more"), (None, text), (7, "other"), (7, "another"), (None, None), (None, None), (8, ""), (7, "other")]
+    rows += [(None, "no id")] * 3 + [(None, "nor here"), (None, "NOR here")]
     documents = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, text_key int")
     kept = one_of_each(documents)
     assert kept.columns == documents.columns
-    got = sorted((tuple(r)[:2] for r in kept.collect()), key=str)
-    assert got == sorted([(3, text + " more"), (7, "other"), (7, "other"), (7, "another"), (None, None), (8, "")], key=str)
+    got = sorted((r.doc_id, r.text and r.text.lower()) for r in kept.collect() if r.text is not None and r.doc_id is not None)
+    assert got == [(3, text + " more"), (7, "another"), (7, "other"), (8, "")]
+    assert sorted(str(r.text).lower() for r in kept.where("doc_id is null").collect()) == ["no id", "none", "none", "nor here"]
     assert one_of_each(documents.limit(0)).count() == 0
 
 

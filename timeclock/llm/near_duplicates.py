@@ -154,20 +154,26 @@ def near_duplicates(documents: DataFrame, group_rows: int = GROUP_ROWS) -> DataF
     dealt out over tasks; what is then not connected with most of its bucket is
     compared with all of it, so that no link is lost in large groups.
     """
-    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    signed = stored(annotate(documents, signatures, SIGNATURE, "signature").select("doc_id", "text_key", "signature.*"), "signatures")
+    found = _grouped(documents.select("doc_id", "text"), group_rows)
+    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return found.select("doc_id", "text_key", "n_shingles", own.alias("component_id"))
+
+
+def _grouped(documents: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """The columns of ``documents`` but ``text``, with ``component_id`` and ``root``, which also tells groups without a doc_id apart."""
+    others = [c for c in documents.columns if c != "text"]
+    documents = documents.withColumn("text_key", F.xxhash64("text"))
+    signed = stored(annotate(documents, signatures, SIGNATURE, "signature").select(*others, "text_key", "signature.*"), "signatures")
     texts = signed.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     texts = stored(texts, "texts")
     members = _bucket_members(texts, group_rows)
     linked = connected_components(_confirmed_links(documents, texts, members))
     linked = linked.join(texts, F.col("node") == F.col("text_key")).select("text_key", "root", "first_id")
     names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    alone = texts.join(linked, "text_key", "left_anti").select("text_key", F.col("first_id").alias("component_id"))
-    ids = linked.join(names, "root").select("text_key", "component_id").unionByName(alone)
+    alone = texts.join(linked, "text_key", "left_anti").select("text_key", F.col("first_id").alias("component_id"), F.col("text_key").alias("root"))
+    ids = linked.join(names, "root").select("text_key", "component_id", "root").unionByName(alone)
     ids = stored(ids, "components")
-    found = signed.select("doc_id", "text_key", "n_shingles").join(ids, "text_key", "left")
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "text_key", "n_shingles", own.alias("component_id"))
+    return signed.select(*others, "text_key", "n_shingles").join(ids, "text_key", "left")
 
 
 def _bucket_members(texts: DataFrame, group_rows: int) -> DataFrame:
@@ -207,14 +213,16 @@ def _confirmed_links(documents: DataFrame, texts: DataFrame, members: DataFrame)
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates, with its own columns.
+    """One row of each group of near duplicates, that with the smallest doc_id, with its own columns.
 
-    Documents linked with no other one stay. A group in which no row has a
-    doc_id stays whole, as do rows that repeat the doc_id and text that stay.
+    Among rows that repeat this doc_id, and in a group without any, the first
+    row stays. Rows linked with no other one stay, as do all without words.
+    Rows are numbered once and stored with their number, which tells them apart.
     """
-    key = free_name(documents, "text_key")
-    gone = near_duplicates(documents).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    gone = gone.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"))
-    keyed = documents.withColumn(key, F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(gone["gone_id"]) & (keyed[key] == gone["gone_key"])
-    return keyed.join(gone, same, "left_anti").select(documents.columns)
+    row = free_name(documents, "row")
+    numbered = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    found = _grouped(numbered.select("doc_id", "text", F.col(row).alias("row")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = found.where("n_shingles > 0").groupBy("root").agg(first.alias(row)).select(row)
+    kept = kept.unionByName(found.where("n_shingles = 0").select(F.col("row").alias(row)))
+    return numbered.join(kept, row, "left_semi").select(documents.columns)
