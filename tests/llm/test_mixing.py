@@ -26,7 +26,7 @@ def filled(budget, children):
 def budgets(leaves, weights, budget, prefix=()):
     children = defaultdict(float)
     for path, capacity in leaves.items():
-        if path[: len(prefix)] == prefix:
+        if path[: len(prefix)] == prefix and all(weights.get(path[:n], 1) > 0 for n in range(1, len(path) + 1)):
             children[path[: len(prefix) + 1]] += capacity
     given = filled(budget, {k: (c, weights.get(k, 1)) for k, c in children.items()})
     if all(k in leaves for k in children):

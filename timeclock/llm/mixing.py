@@ -29,6 +29,8 @@ def count_words(text: Column) -> Column:
 def spread_budget(leaves: DataFrame, depth: int, weights: dict[tuple[str, ...], float], budget: float) -> DataFrame:
     """``leaves`` (``path``, ``capacity``) with the ``budget`` of each; branches without a weight count 1.
 
+    Leaves below a branch of weight 0 are left out first, as they can't use what their branch gets.
+
     At each level all siblings get the same tokens per weight, except those that
     give all they have. Siblings sorted by capacity per weight run full in that
     order, so two running sums find the level.
@@ -36,12 +38,15 @@ def spread_budget(leaves: DataFrame, depth: int, weights: dict[tuple[str, ...],
     key = lambda path: "\x1f".join(path)
     stated = {key(path): float(weight) for path, weight in weights.items()}
     weight_of = F.create_map(*[F.lit(x) for pair in stated.items() for x in pair]) if stated else None
+    closed = [path for path, weight in stated.items() if weight <= 0]
+    for level in range(1, depth + 1) if closed else ():
+        leaves = leaves.where(~F.array_join(F.slice("path", 1, level), "\x1f").isin(closed))
     shares = leaves.select(F.slice("path", 1, 0).alias("parent")).distinct().withColumn("given", F.lit(float(budget)))
     for level in range(1, depth + 1):
         node = F.slice("path", 1, level)
         nodes = leaves.groupBy(node.alias("node")).agg(F.sum("capacity").cast("double").alias("capacity"))
         weight = F.lit(1.0) if weight_of is None else F.coalesce(F.try_element_at(weight_of, F.array_join("node", "\x1f")), F.lit(1.0))
-        nodes = nodes.withColumn("weight", weight).where("weight > 0").withColumn("parent", F.slice("node", 1, level - 1))
+        nodes = nodes.withColumn("weight", weight).withColumn("parent", F.slice("node", 1, level - 1))
         siblings = Window.partitionBy("parent")
         order = siblings.orderBy(F.col("capacity") / F.col("weight"), "node")
         before = F.sum("capacity").over(order) - F.col("capacity")
