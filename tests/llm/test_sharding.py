@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from timeclock.llm.sharding import assign_shards, write_shards
 
 
@@ -26,6 +28,21 @@ def test_every_shard_fits_and_every_row_has_one(spark):
     assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
 
 
+def test_shards_are_filled_as_measured_when_the_input_changes_its_order(spark):
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(batch.num_rows))
+
+    rows = [(i % 3 or None, "x" * (i % 90)) for i in range(3000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(shuffled, "doc_id long, text string")
+    got = [r["shard"] for r in assign_shards(documents, 1000).collect()]
+    filled, counted = Counter(), Counter(s.shard for s in got)
+    for s in got:
+        filled[s.shard] += s.n_bytes
+    assert len(got) == 3000 and max(filled.values()) <= 1000
+    assert all((s.shard_bytes, s.shard_rows) == (filled[s.shard], counted[s.shard]) for s in got)
+
+
 def test_small_and_empty_tables_fill_one_shard_or_none(spark, tmp_path):
     documents = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
     assert {r["shard"].shard for r in assign_shards(documents, 1000).collect()} == {""}

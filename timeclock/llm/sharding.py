@@ -69,7 +69,9 @@ def assign_shards(documents: DataFrame, max_bytes: int, name: str = "shard") ->
     ``documents`` needs ``doc_id`` and ``text``; a null text has no bytes. A
     single text above the limit gets a shard of its own. Documents keep their
     shard however they are ordered; only rows that repeat a doc_id (or have
-    none) may be dealt out by their place, when they alone fill a shard.
+    none) may be dealt out by their place, when they alone fill a shard. Keys are
+    stored with the documents, so shards are filled as they were measured, also
+    when the input comes in another order each time it is read.
 
     Adds the struct ``name``: ``shard`` (its hash bits as text, '' if one shard
     holds all), ``n_bytes``, ``shard_bytes`` and ``shard_rows``. Other columns
@@ -77,12 +79,12 @@ def assign_shards(documents: DataFrame, max_bytes: int, name: str = "shard") ->
     """
     key, start, name = (free_name(documents, x) for x in ("key", "start", name))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    sizes = stored(documents.select("doc_id", "text").select(_key().alias("key"), size.alias("n_bytes")), "sizes")
+    keyed = stored(documents.withColumn(key, _key()), "keyed")
+    sizes = stored(keyed.select(F.col(key).alias("key"), size.alias("n_bytes")), "sizes")
     shards = stored(shard_directory(sizes, max_bytes), "directory")
     first = (shards.select("first_bits").first() or [0])[0]
     shards = shards.select(F.col("start").alias(start), F.struct("low", "high", "shard", "shard_bytes", "shard_rows").alias(name))
-    keyed = documents.withColumn(key, _key()).withColumn(start, _bits(key, first))
-    found = keyed.join(shards, start).where(F.col(key).between(F.col(name)["low"], F.col(name)["high"]))
+    found = keyed.withColumn(start, _bits(key, first)).join(shards, start).where(F.col(key).between(F.col(name)["low"], F.col(name)["high"]))
     fields = [F.col(name)["shard"].alias("shard"), size.alias("n_bytes"), F.col(name)["shard_bytes"].alias("shard_bytes")]
     return found.select(*documents.columns, F.struct(*fields, F.col(name)["shard_rows"].alias("shard_rows")).alias(name))
 
