@@ -121,11 +121,14 @@ def enrolment_rejects(enrolments: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def employee_facilities(employees: DataFrame, identity_map: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
-    """Every employee with the comma-joined site labels of the systems mapping to them, NULL if none."""
-    sited = identity_map.filter(F.col("data_source").isin([source for source, _ in policy.site_labels]))
-    flags = sited.groupBy("employee_id").agg(
+    """Every employee with the comma-joined site labels of the systems mapping to them.
+
+    An employee mapped only by systems without a site, or by none that is
+    named, gets an empty text; one without any mapping gets NULL.
+    """
+    flags = identity_map.groupBy("employee_id").agg(
         *[
-            F.max(F.col("data_source") == F.lit(source)).alias(f"__has_{i}")
+            F.max(F.col("data_source").eqNullSafe(F.lit(source))).alias(f"__has_{i}")
             for i, (source, _) in enumerate(policy.site_labels)
         ]
     )
