@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclock.llm import decontamination, main_text, mixing, near_duplicates, neighbours, personal_data, repeated_phrases, secrets, sharding, toxicity
+from timeclock.llm import collocations, decontamination, fingerprints, main_text, mixing, near_duplicates, neighbours
+from timeclock.llm import personal_data, repeated_phrases, secrets, sharding, toxicity
 from timeclock.sources.tables import table_path
 
 #: Weights of the mix by length of the text, language and source; what isn't listed counts 1.
@@ -122,3 +123,14 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten vectors nearest to each hundredth one."""
     vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of each document and the group of documents with nearly the same one."""
+    found = fingerprints.fingerprint_groups(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")

@@ -94,6 +94,14 @@ def find_words(texts: list[bytes], word_bytes: np.ndarray, lower: bool = False,
     return Words(hash_words(raw, starts, ends, lower, prefix), text, starts, ends, firsts, data)
 
 
+def _letters(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all stretches one after another, their places in their stretch, and where each stretch begins."""
+    offsets = np.cumsum(lengths) - lengths
+    place = np.arange(int(lengths.sum())) - np.repeat(offsets, lengths)
+    letters = raw[np.repeat(starts, lengths) + place]
+    return (_LOWER[letters] if lower else letters), place, offsets
+
+
 def hash_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool, prefix: int | None = None) -> np.ndarray:
     """One hash for each stretch of bytes."""
     if not len(starts):
@@ -101,15 +109,19 @@ def hash_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: boo
     lengths = ends - starts
     if prefix is not None:
         lengths = np.minimum(lengths, prefix)
-    offsets = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(offsets, lengths)
-    letters = raw[np.repeat(starts, lengths) + place]
-    if lower:
-        letters = _LOWER[letters]
+    letters, place, offsets = _letters(raw, starts, lengths, lower)
     values = _BYTE_CODES[letters] * _powers(int(lengths.max()))[place]
     return mix(np.add.reduceat(values, offsets) + lengths.astype(np.uint64))
 
 
+def stretches(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool) -> pa.LargeStringArray:
+    """Each stretch of bytes as a string."""
+    lengths = ends - starts
+    letters, _, offsets = _letters(raw, starts, lengths, lower)
+    bounds = np.append(offsets, len(letters)).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(letters))
+
+
 def text_blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """The texts as UTF-8 in blocks: the index of the first, and the block; null is an empty text."""
     block: list[bytes] = []
