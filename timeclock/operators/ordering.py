@@ -178,3 +178,44 @@ def number_and_next(
     )
     following = heavy.select(*group, (F.col(name) - F.lit(1)).alias(name), *[F.col(c).alias(prefix + c) for c in cols])
     return normal.unionByName(join_group(heavy, following, [*group, name], "left"))
+
+
+def latest_before(
+    df: DataFrame, group: list[str], order: list[str], wanted: dict[str, tuple[Column, list[str]]], threshold: int | None
+) -> DataFrame:
+    """Attach, for each name in ``wanted``, values of the latest earlier row of the group that meets a condition.
+
+    ``wanted`` maps the new column to the condition and the columns to take,
+    which arrive as a struct, NULL where no earlier row qualifies. ``order`` must be
+    unique within a group. Groups above ``threshold`` rows are cut into ranges
+    of rows; the last qualifying row of each range is carried into the next ones.
+    """
+
+    def carried(name: str):
+        condition, cols = wanted[name]
+        return F.when(condition, F.struct(*cols))
+
+    def by_window(part: DataFrame) -> DataFrame:
+        earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return part.select("*", *[F.last(carried(name), True).over(earlier).alias(name) for name in wanted])
+
+    def by_ranges(part: DataFrame) -> DataFrame:
+        key = F.struct(*group)
+        placed = with_positions(part.withColumn("__key", key), [*group, *order], "__pos")
+        # Rows of one range are neighbours; a range holds at most ``threshold`` of them.
+        ranged = placed.withColumn("__range", F.floor(F.col("__pos") / F.lit(threshold + 1)))
+        tagged = {name: F.when(carried(name).isNotNull(), F.struct("__key", carried(name).alias("row"))) for name in wanted}
+        earlier = Window.partitionBy("__range").orderBy("__pos").rowsBetween(Window.unboundedPreceding, -1)
+        # One row per range.
+        ends = ranged.groupBy("__range").agg(*[F.max_by(tag, F.when(tag.isNotNull(), F.col("__pos"))).alias(name) for name, tag in tagged.items()])
+        before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+        carry = ends.select("__range", *[F.last(name, True).over(before).alias(f"__carry_{name}") for name in wanted])
+        inner = ranged.select("*", *[F.last(tag, True).over(earlier).alias(name) for name, tag in tagged.items()])
+        joined = inner.join(carry, "__range")
+        found = {name: F.coalesce(name, f"__carry_{name}") for name in wanted}
+        return joined.select(*df.columns, *[F.when(f["__key"].eqNullSafe(F.col("__key")), f["row"]).alias(name) for name, f in found.items()])
+
+    hot = hot_keys(df, group, threshold)
+    if hot is None:
+        return by_window(df)
+    return by_window(join_group(df, hot, group, "left_anti")).unionByName(by_ranges(join_group(df, hot, group, "left_semi")))

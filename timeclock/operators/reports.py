@@ -77,7 +77,14 @@ def monthly_hours_by_facility(attendance: DataFrame, policy: Policy = DEFAULT) -
 def absent_days(
     employees: DataFrame, attendance: DataFrame, date_from: dt.date, date_to: dt.date, policy: Policy = DEFAULT
 ) -> DataFrame:
-    """Working days in the range on which an active employee has no attendance row.
+    """Working days in the range on which an active employee has no attendance row."""
+    return absent_workdays(employees, attendance, date_from, date_to, policy).drop("workday")
+
+
+def absent_workdays(
+    employees: DataFrame, attendance: DataFrame, date_from: dt.date, date_to: dt.date, policy: Policy = DEFAULT
+) -> DataFrame:
+    """Absent days with ``workday``, their place among the working days of the range.
 
     The range's working days form one small array (bounded by the range
     length) attached to each active employee; present days are removed with
@@ -93,7 +100,7 @@ def absent_days(
     expected = (
         employees.filter(F.col("active") == F.lit(True))
         .withColumn("__holidays", holiday_days)
-        .select(F.col("id").alias("employee_id"), F.explode(workdays).alias("day"))
+        .select(F.col("id").alias("employee_id"), F.posexplode(workdays).alias("workday", "day"))
     )
     # The bounds are moved to UTC, not the column to local time, so they reach the Parquet scan.
     lo = to_utc(midnight(date_from), policy)

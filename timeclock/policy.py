@@ -36,6 +36,12 @@ class Policy:
     first_punch_hour: int = 5
     last_punch_hour: int = 23
 
+    # An exit this long after an entry still ends its session when shifts cross midnight.
+    longest_shift_hours: int = 14
+
+    # Minutes in which nobody gets from one site to another.
+    shortest_journey_minutes: int = 30
+
     # Office day in local time, minutes after midnight (10:00 and 19:00).
     office_start_minute: int = 600
     office_end_minute: int = 1140
