@@ -1,6 +1,9 @@
 """Main texts of made-up pages."""
 
 import random
+import time
+
+import pytest
 
 from timeclock.llm.main_text import extract_main_text, learn_weights, main_text, pieces
 
@@ -62,3 +65,20 @@ def test_names_and_forms_around_an_article_hide_nothing():
     for around in ("<div id='content-with-menu'>{}</div>", "<form><div>{}</div></form>"):
         assert main_text(around.format(text) + "<nav>home</nav>", {}) == "title of it\nsome words of an article"
     assert main_text(f"<div>{text}</div><form>your name</form>", {}) == "title of it\nsome words of an article"
+
+
+def test_stray_quotes_lose_no_text():
+    page = "<p>one two three <a title='it's'>do not lose</a> these words and it's fine</p>"
+    assert main_text(page, {}) == "one two three do not lose these words and it's fine"
+    assert main_text("<p class=\"a\"b\">words of it</p> <a =\">\">and more</a>", {}) == "words of it\n\">and more"
+    assert main_text("<p title = '>' x=y'z>it's all here", {}) == "it's all here"
+    assert main_text("<p>never closed <a href=\"x>link</a> but still text</p>", {}) == "never closed link but still text"
+
+
+@pytest.mark.parametrize(
+    "page", ["a <b " * 20_000, "<div>" * 20_000 + "</p>" * 20_000, "<b " * 20_000 + "x='>'", "a <b x='" * 20_001 + ">", "<a <" * 20_000 + "x>"]
+)
+def test_long_odd_pages_take_no_longer(page):
+    started = time.perf_counter()
+    main_text(page, {})
+    assert time.perf_counter() - started < 1

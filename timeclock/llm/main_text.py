@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,17 +25,25 @@ from timeclock.llm.annotate import annotate
 
 #: Labelled pages that weights are counted on at most, chosen by a hash.
 TRAINING_PAGES = 2000
-#: Contexts with a weight of their own: the most frequent ones.
-CONTEXTS = 5000
-
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|iframe|svg|title|textarea|select|button)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
-    r"|<[!?/][^>]*(?:>|\Z)|<[a-z][^<]*\Z"
-    r"|(?P<text>[^<]+|<)",
-    re.DOTALL | re.IGNORECASE,
-)
+
+#: Quotes enclose a value only right after an equals sign; a stray one is part of a name.
+_ATTRIBUTES = r"""(?:[\s/]+|[^\s/>][^\s/>=]*+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?)*+"""
+
+
+def _tokens(attributes: str) -> re.Pattern:
+    return re.compile(
+        r"<!--.*?(?:-->|\Z)"
+        r"|<(?P<raw>script|style|template|noscript|iframe|svg|title|textarea|select|button)\b.*?(?:</(?P=raw)\s*>|\Z)"
+        rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{attributes})>"
+        r"|<[!?/][^>]*(?:>|\Z)|<[a-z][^<]*\Z"
+        r"|(?P<text>[^<]+|<)",
+        re.DOTALL | re.IGNORECASE,
+    )
+
+
+_TOKEN, _LOOSE_TOKEN = _tokens(_ATTRIBUTES), _tokens("[^>]*")
+_TEXT = re.compile("(?P<text>[^<]+|<)")
+_CUT_OFF = re.compile(r"<[a-z][^<]*\Z", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Elements that don't part a block of text.
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -96,6 +105,28 @@ class Element:
         return bool(marks - {"form"}) or "form" in marks and 2 * self.words <= words
 
 
+def _tokens_of(page: str) -> Iterator[re.Match]:
+    """The tags and texts of a page, each letter read a few times at most.
+
+    Where a tag has no end outside of quotes, quotes mean nothing from there on, and
+    behind the last > there are no tags.
+    """
+    for m in _TOKEN.finditer(page):
+        if m["text"] == "<" and page[m.end() : m.end() + 1].isalpha():
+            break
+        yield m
+    else:
+        return
+    last = page.rfind(">") + 1
+    start = m.start()
+    if start < last:
+        for m in _LOOSE_TOKEN.finditer(page, start, last):
+            yield m
+        start = m.end()
+    cut_off = _CUT_OFF.search(page, start)
+    yield from _TEXT.finditer(page, start, cut_off.start() if cut_off else len(page))
+
+
 def pieces(page: str) -> list[Piece]:
     """Tags and texts of a page in order; scripts, styles and comments are left out."""
     found: list[Piece] = []
@@ -104,12 +135,15 @@ def pieces(page: str) -> list[Piece]:
     elements, open_elements = [], [top]
     articles = words = 0
 
+    opened: Counter[str] = Counter()
+
     def close(at: int) -> None:
         for element in open_elements[at:]:
+            opened[element.tag] -= 1
             element.articles, element.words = articles - element.articles, words - element.words
         del open_elements[at:]
 
-    for m in _TOKEN.finditer(page):
+    for m in _tokens_of(page):
         element = open_elements[-1]
         context = element.context
         if m["text"]:
@@ -119,9 +153,8 @@ def pieces(page: str) -> list[Piece]:
         elif m["tag"]:
             tag = m["tag"].lower()
             if m["end"]:
-                at = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag), None)
-                if at is not None and tag not in _INLINE:
-                    close(at)
+                if opened[tag]:
+                    close(next(i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag))
             elif tag not in _INLINE and tag not in _VOID:
                 if tag in _SINGLE and element.tag == tag:
                     close(-1)
@@ -134,6 +167,7 @@ def pieces(page: str) -> list[Piece]:
                 articles += tag in _ARTICLE
                 elements.append(element)
                 open_elements.append(element)
+                opened[tag] += 1
             found.append(Piece(f"<{tag}>", 0, " " if tag == "br" else "", tag not in _INLINE, False, element.article))
         if len(within) < len(found):
             within.append(element)
@@ -197,7 +231,7 @@ def learn_weights(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> dict[str
     chosen = marked.where(F.pmod(F.xxhash64("html"), F.lit(1 << 31)) < int(share * (1 << 31)))
     counts = chosen.mapInArrow(_context_counts, "context string, inside long, outside long").groupBy("context")
     counts = counts.agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-    rows = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "context").limit(CONTEXTS).collect()
+    rows = counts.collect()  # no more than the chosen pages have
     total = [sum(r[i] for r in rows) + 1 for i in (1, 2)]
     # One more piece is shared out like all others, so a rare context found only in articles still scores positive.
     shared = [t / sum(total) for t in total]
