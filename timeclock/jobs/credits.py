@@ -1,4 +1,4 @@
-"""Holiday and leave jobs for the payroll year of 2024-03-31."""
+"""Holiday and leave jobs for the payroll year of ``as_of``."""
 
 from __future__ import annotations
 
@@ -20,34 +20,34 @@ def holiday_eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
     return holidays.holiday_eligible(t["employees"], t["resources"], t["accounts"])
 
 
-def holiday_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return credits.holiday_rows(Tables(spark, tables_dir), AS_OF)
+def holiday_credit(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return credits.holiday_rows(Tables(spark, tables_dir), as_of)
 
 
-def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+def insert_if_absent(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return merge.insert_if_absent(t["attendance"], credits.holiday_rows(t, AS_OF), "description")
+    return merge.insert_if_absent(t["attendance"], credits.holiday_rows(t, as_of), "description")
 
 
-def holiday_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def holiday_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
     run_dir = new_run_dir(spark, "holiday-refresh")
-    return materialize(t, run_dir, "attendance", credits.holiday_refresh(t["attendance"], t, AS_OF))
+    return materialize(t, run_dir, "attendance", credits.holiday_refresh(t["attendance"], t, as_of))
 
 
-def leave_eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
+def leave_eligible(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return leave.leave_eligible(t["leaves"], t["leave_types"], AS_OF).drop("holiday_status_id")
+    return leave.leave_eligible(t["leaves"], t["leave_types"], as_of).drop("holiday_status_id")
 
 
-def leave_workdays(spark: SparkSession, tables_dir: str) -> DataFrame:
+def leave_workdays(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return leave.leave_workdays(leave.leave_eligible(t["leaves"], t["leave_types"], AS_OF), t["attendance"])
+    return leave.leave_workdays(leave.leave_eligible(t["leaves"], t["leave_types"], as_of), t["attendance"])
 
 
-def leave_day_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
+def leave_day_cap(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
-    kept = leave.leave_day_cap(leave.leave_eligible(t["leaves"], t["leave_types"], AS_OF), t["attendance"])
+    kept = leave.leave_day_cap(leave.leave_eligible(t["leaves"], t["leave_types"], as_of), t["attendance"])
     return kept.select("leave_id", "employee_id", "day", "n", "days")
 
 
@@ -55,28 +55,28 @@ def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leave.daily_totals(Tables(spark, tables_dir)["attendance"])
 
 
-def _placed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _placed(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return leave.leave_rows(t["leaves"], t["leave_types"], t["attendance"], AS_OF)
+    return leave.leave_rows(t["leaves"], t["leave_types"], t["attendance"], as_of)
 
 
-def full_day_leave(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return leave.full_day_leave(_placed(spark, tables_dir))
+def full_day_leave(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return leave.full_day_leave(_placed(spark, tables_dir, as_of))
 
 
-def half_day_adjacent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return leave.half_day_adjacent(_placed(spark, tables_dir))
+def half_day_adjacent(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return leave.half_day_adjacent(_placed(spark, tables_dir, as_of))
 
 
-def half_day_default(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return leave.half_day_default(_placed(spark, tables_dir))
+def half_day_default(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return leave.half_day_default(_placed(spark, tables_dir, as_of))
 
 
-def leave_days_taken(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return leave.leave_days_taken(_placed(spark, tables_dir))
+def leave_days_taken(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return leave.leave_days_taken(_placed(spark, tables_dir, as_of))
 
 
-def leave_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def leave_credit(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
     run_dir = new_run_dir(spark, "leave-credit")
-    return materialize(t, run_dir, "attendance", credits.leave_credit(t["attendance"], t, AS_OF))
+    return materialize(t, run_dir, "attendance", credits.leave_credit(t["attendance"], t, as_of))

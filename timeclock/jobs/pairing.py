@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timeclock.operators import identity as ident
@@ -79,12 +79,15 @@ def punch_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return punch_stage(staged_raw_lines(Tables(spark, tables_dir)), "line_no")
 
 
-def csv_sessions_of(t: Tables) -> DataFrame:
-    """UTC sessions of the exported lines; any line whose time or device id can't be read fails the job."""
+def csv_sessions_of(t: Tables, wanted: Column | None = None) -> DataFrame:
+    """UTC sessions of the exported lines; any line whose time or device id can't be read fails the job.
+
+    Only punches that are ``wanted`` are paired, if it is given.
+    """
     # Written before pairing: filters would else drop bad lines before they are read.
     staged = punch_stage(staged_raw_lines(t), "line_no").checkpoint(eager=True)
     identity_map = ident.identity_from_punches(staged, t["employees"])
-    local = ops.source_sessions(staged, DEFAULT.csv_source)
+    local = ops.source_sessions(staged if wanted is None else staged.filter(wanted), DEFAULT.csv_source)
     sessions = ops.employee_sessions(local, identity_map, with_hours=False, facility=DEFAULT.csv_facility)
     return sessions.select("employee_id", "check_in", "check_out", F.col("worked_hours"), "facility")
 

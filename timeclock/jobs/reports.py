@@ -10,6 +10,7 @@ from timeclock.jobs.identity import combined_map
 from timeclock.jobs.pairing import csv_sessions_of, staged_sessions_of
 from timeclock.operators import approx, audits, pairing, reports, staging
 from timeclock.operators.merge import KEY
+from timeclock.operators.validation import in_range
 from timeclock.sources.tables import Tables
 
 ABSENT_FROM = dt.date(2023, 12, 1)
@@ -96,7 +97,10 @@ def attendance_reconciliation(
 ) -> DataFrame:
     """Stored attendance against the sessions of the staged punches and the exported lines."""
     t = Tables(spark, tables_dir)
-    supported = staged_sessions_of(t).select(*KEY).unionByName(csv_sessions_of(t).select(*KEY))
+    # Sessions never cross a local day, so other days' punches need not be paired.
+    inside = in_range("ts", date_from, date_to)
+    staged = staged_sessions_of(t.with_tables(punches=t["punches"].filter(inside)))
+    supported = staged.select(*KEY).unionByName(csv_sessions_of(t, inside).select(*KEY))
     return audits.attendance_reconciliation(t["attendance"], supported, date_from, date_to)
 
 

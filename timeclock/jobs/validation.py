@@ -21,52 +21,56 @@ def pending_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.pending_days(Tables(spark, tables_dir)["attendance"])
 
 
-def range_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.range_days(Tables(spark, tables_dir)["attendance"], RANGE_FROM, RANGE_TO)
+def range_days(spark: SparkSession, tables_dir: str, date_from: dt.date = RANGE_FROM, date_to: dt.date = RANGE_TO) -> DataFrame:
+    return validation.range_days(Tables(spark, tables_dir)["attendance"], date_from, date_to)
 
 
-def _range_events(attendance: DataFrame) -> DataFrame:
-    rows = validation.range_event_rows(attendance, RANGE_FROM, RANGE_TO)
-    return validation.attendance_events(rows, validation.range_days(attendance, RANGE_FROM, RANGE_TO))
+def _range_events(attendance: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
+    rows = validation.range_event_rows(attendance, date_from, date_to)
+    return validation.attendance_events(rows, validation.range_days(attendance, date_from, date_to))
 
 
-def attendance_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _range_events(Tables(spark, tables_dir)["attendance"]).select(*validation.EVENT_COLUMNS)
+def attendance_events(
+    spark: SparkSession, tables_dir: str, date_from: dt.date = RANGE_FROM, date_to: dt.date = RANGE_TO
+) -> DataFrame:
+    return _range_events(Tables(spark, tables_dir)["attendance"], date_from, date_to).select(*validation.EVENT_COLUMNS)
 
 
-def invalid_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+def invalid_day_flags(
+    spark: SparkSession, tables_dir: str, date_from: dt.date = RANGE_FROM, date_to: dt.date = RANGE_TO
+) -> DataFrame:
     attendance = Tables(spark, tables_dir)["attendance"]
-    events = _range_events(attendance)
-    return validation.revise_range(
-        attendance, RANGE_FROM, RANGE_TO, lambda rows: validation.invalid_day_flags(rows, events)
-    )
+    events = _range_events(attendance, date_from, date_to)
+    return validation.revise_range(attendance, date_from, date_to, lambda rows: validation.invalid_day_flags(rows, events))
 
 
 def hours_fill_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
     attendance = Tables(spark, tables_dir)["attendance"]
-    days = validation.pending_days(attendance)
+    days = validation.known_days(validation.pending_days(attendance))
     events = validation.attendance_events(attendance.filter(F.col("worked_hours").isNull()), days)
-    return validation.hours_fill_pending(attendance, events)
+    return validation.revise_days(attendance, days, lambda rows: validation.hours_fill_pending(rows, events))
 
 
-def hours_revalidate_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hours_revalidate_range(
+    spark: SparkSession, tables_dir: str, date_from: dt.date = RANGE_FROM, date_to: dt.date = RANGE_TO
+) -> DataFrame:
     attendance = Tables(spark, tables_dir)["attendance"]
-    events = _range_events(attendance)
-    return validation.revise_range(
-        attendance, RANGE_FROM, RANGE_TO, lambda rows: validation.hours_revalidate_range(rows, events)
-    )
+    events = _range_events(attendance, date_from, date_to)
+    return validation.revise_range(attendance, date_from, date_to, lambda rows: validation.hours_revalidate_range(rows, events))
 
 
 def remarked_rows_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.remarked_rows_purge(Tables(spark, tables_dir)["attendance"])
 
 
-def recalculate_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recalculate_pending(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return recalculate(t, AS_OF, new_run_dir(spark, "recalculate-pending"))["attendance"]
+    return recalculate(t, as_of, new_run_dir(spark, "recalculate-pending"))["attendance"]
 
 
-def recalculate_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recalculate_range(
+    spark: SparkSession, tables_dir: str, date_from: dt.date = RANGE_FROM, date_to: dt.date = RANGE_TO, as_of: dt.date = AS_OF
+) -> DataFrame:
     t = Tables(spark, tables_dir)
     run_dir = new_run_dir(spark, "recalculate-range")
-    return recalculate(t, AS_OF, run_dir, RANGE_FROM, RANGE_TO)["attendance"]
+    return recalculate(t, as_of, run_dir, date_from, date_to)["attendance"]

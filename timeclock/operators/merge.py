@@ -90,8 +90,8 @@ def append_accepted(attendance: DataFrame, offers: DataFrame) -> DataFrame:
     return attendance.select(*ATTENDANCE_COLUMNS).unionByName(as_attendance_rows(offers.filter("accepted")))
 
 
-def insert_if_absent(attendance: DataFrame, rows: DataFrame, order_col: str) -> DataFrame:
-    """Attendance plus each generated row whose key is absent; among equal keys the lowest ``order_col`` wins.
+def absent_rows(attendance: DataFrame, rows: DataFrame, order_col: str) -> DataFrame:
+    """The generated rows whose key attendance lacks; among equal keys the lowest ``order_col`` wins.
 
     The winner per key is a ``min_by`` aggregate, combined map-side.
     """
@@ -100,8 +100,12 @@ def insert_if_absent(attendance: DataFrame, rows: DataFrame, order_col: str) ->
         F.min_by(F.struct(*value_cols), F.col(order_col)).alias("__row")
     ).select(*KEY, *[F.col(f"__row.{c}").alias(c) for c in value_cols])
     held = held_keys(attendance, winners)
-    fresh = winners.join(held, _key_match(winners, held), "left_anti")
-    return attendance.select(*ATTENDANCE_COLUMNS).unionByName(fresh.select(*ATTENDANCE_COLUMNS))
+    return winners.join(held, _key_match(winners, held), "left_anti").select(*ATTENDANCE_COLUMNS)
+
+
+def insert_if_absent(attendance: DataFrame, rows: DataFrame, order_col: str) -> DataFrame:
+    """Attendance plus its ``absent_rows``."""
+    return attendance.select(*ATTENDANCE_COLUMNS).unionByName(absent_rows(attendance, rows, order_col))
 
 
 def punch_error_writeback(punches: DataFrame, offers: DataFrame, source: str, policy: Policy = DEFAULT) -> DataFrame:
