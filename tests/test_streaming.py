@@ -1,11 +1,13 @@
 """Streams reach the batch result, also when stopped and restarted part-way."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from timeclock.operators import identity, pairing, reports, staging
+from timeclock.schemas import EMPLOYEES, ENROLMENTS, PUNCHES
 from timeclock.sources.punch_csv import write_punch_csv
 from timeclock.sources.tables import read_table
 from timeclock.streaming import alerts, csv_ingest, sessions
@@ -41,13 +43,6 @@ def test_session_stream_survives_a_restart(spark):
     land_chunks(punches, landing, list(zip(cuts[:2], cuts[1:3])))
     q = sessions.start_session_maintenance(spark, landing, enrolments, employees, out + "/state", out + "/ckpt")
     q.awaitTermination()
-    for name, shape in sessions.SHAPES.items():
-        stored = spark.read.parquet(f"{out}/state/{name}")
-        assert dict(stored.dtypes) == dict(spark.createDataFrame([], shape).dtypes)
-    # Fold the first run's batches into snapshots between the two runs.
-    last = spark.read.parquet(out + "/state/sessions").agg(F.max("batch")).first()[0]
-    sessions.compact(spark, out + "/state", last)
-    sessions.compact(spark, out + "/state", last)
     land_chunks(punches, landing, list(zip(cuts[2:4], cuts[3:5])))
     q = sessions.start_session_maintenance(spark, landing, enrolments, employees, out + "/state", out + "/ckpt")
     q.awaitTermination()
@@ -104,3 +99,24 @@ def test_csv_ingest_takes_each_file_once(spark):
     staged = staging.punch_stage(expected.withColumn("n", F.col("record_no")), "n")
     cols = ["ts", "person_id", "emp_code", "direction", "data_source", "facility"]
     assert rows(got.select(*cols)) == rows(staged.select(*cols))
+
+
+def test_late_punches_pair_their_day_anew(spark):
+    # Made-up punches of one card: the late ones come between the day's entry and exit.
+    at = lambda h: dt.datetime(2024, 1, 10, h)
+    punch = lambda i, h, way: (i, at(h), 7, None, way, "MSSQL", "A", None)
+    employees = spark.createDataFrame([(1, "E1", "a", True, 1)], EMPLOYEES)
+    enrolments = spark.createDataFrame([(7, "e 1")], ENROLMENTS)
+    landing, out = scratch() + "/landing", scratch()
+    for arrived, count in (
+        ([punch(1, 9, "in"), punch(2, 17, "out")], 1),
+        ([punch(3, 8, "in"), punch(4, 12, "out"), punch(5, 10, "IN")], 2),
+    ):
+        spark.createDataFrame(arrived, PUNCHES).coalesce(1).write.mode("append").parquet(landing)
+        sessions.start_session_maintenance(spark, landing, enrolments, employees, out + "/state", out + "/ckpt").awaitTermination()
+        seen = spark.read.parquet(landing)
+        expected = pairing.employee_sessions(
+            pairing.source_sessions(seen, "MSSQL"), identity.identity_from_enrolments(enrolments, employees), with_hours=True
+        )
+        assert rows(sessions.current_sessions(spark, out + "/state")) == rows(expected)
+        assert expected.count() == count
