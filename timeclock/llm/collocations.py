@@ -35,7 +35,7 @@ _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _PIECE_END = np.array([b in b".,;:!?\x0a\x0b\x0c\x0d" for b in range(256)])
 _WORD = np.array([b not in b" \x09" for b in range(256)]) & ~_PIECE_END
 #: Texts are searched in blocks of about so many bytes.
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 2 << 20
 
 
 class _Block:
@@ -47,7 +47,7 @@ class _Block:
         starts = edges[::2]
         encoded = stretches(raw, starts, edges[1::2], lower=True).dictionary_encode()
         self.codes, self.words = encoded.indices.to_numpy(), encoded.dictionary
-        piece = np.cumsum(_PIECE_END[raw])[starts]
+        piece = np.cumsum(_PIECE_END[raw], dtype=np.int32)[starts]
         self.followed = np.append(piece[1:] == piece[:-1], False)
         _, ends, letters = self.words.buffers()
         ends = np.frombuffer(ends, np.int64)[: len(self.words) + 1]
