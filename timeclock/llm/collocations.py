@@ -75,7 +75,8 @@ def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
     """A bit for each hash of a pair of words, set for all pairs that occur ``min_count`` times, and few others."""
-    pairs = texts.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    pairs = texts.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = stored(pairs.where(F.col("n") >= min_count).select("pair"), "pairs")
     place = F.col("pair").bitwiseAND(F.lit(PAIR_BITS - 1))
     within = place.bitwiseAND(F.lit(_BITMAP_BITS - 1))
     maps = pairs.groupBy(F.floor(place / _BITMAP_BITS).alias("map")).agg(F.bitmap_construct_agg(within).alias("bits"))
@@ -115,12 +116,13 @@ def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), *words, pa.array(n, pa.int64())], ["lang", *_WORDS, "n"])
 
     shape = ", ".join(f"{name} string" for name in ["lang", *_WORDS]) + ", n long"
-    longest = texts.mapInArrow(windows, shape).groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
-    summed = longest.rollup("lang", *_WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("dropped")).where(F.col("n") >= min_count)
-    words = F.array_compact(F.array(*_WORDS))
-    # A sum over padded columns is that of a shorter phrase without its longer forms.
-    whole = F.col("dropped") == F.expr(f"shiftleft(1L, {LONGEST} - size(words)) - 1")
-    return summed.withColumn("words", words).where(whole).select("lang", "words", "n")
+    longest = stored(texts.mapInArrow(windows, shape).groupBy("lang", *_WORDS).agg(F.sum("n").alias("n")), "windows")
+    whole = longest.where(F.col(_WORDS[-1]).isNotNull()).select("lang", F.array(*_WORDS).alias("words"), "n")
+    shorter = longest.rollup("lang", *_WORDS[:-1]).agg(F.sum("n").alias("n"), F.grouping_id().alias("dropped"))
+    shorter = shorter.withColumn("words", F.array_compact(F.array(*_WORDS[:-1])))
+    # Where a column that is not dropped is padded, the sum leaves out longer forms of the phrase.
+    full = F.col("dropped") == F.expr(f"shiftleft(1L, {LONGEST - 1} - size(words)) - 1")
+    return whole.unionByName(shorter.where(full).select("lang", "words", "n")).where(F.col("n") >= min_count)
 
 
 def collocations(documents: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
