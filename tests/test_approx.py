@@ -1,6 +1,9 @@
 """Approximate reports against exact brute-force answers over the same rows."""
 
+import datetime as dt
+import itertools
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +11,8 @@ from pyspark.sql import functions as F
 from timeclock.functions import micros_of_day, to_local
 from timeclock.jobs import reports as jobs
 from timeclock.jobs.pairing import staged_sessions_of
+from timeclock.operators import approx
+from timeclock.schemas import ATTENDANCE
 from timeclock.sources.tables import Tables
 from tests.support import data_root, tables_dir
 
@@ -21,7 +26,7 @@ def folders():
 
 @pytest.mark.parametrize("folder", folders())
 def test_headcount_is_within_five_percent(spark, folder):
-    approx = {(r["facility"], r["local_day"]): r["employees"] for r in jobs.approx_daily_headcount(spark, folder).collect()}
+    estimated = {(r["facility"], r["local_day"]): r["employees"] for r in jobs.approx_daily_headcount(spark, folder).collect()}
     sessions = staged_sessions_of(Tables(spark, folder))
     exact = {
         (r["facility"], r["local_day"]): r["n"]
@@ -29,12 +34,12 @@ def test_headcount_is_within_five_percent(spark, folder):
         .agg(F.count_distinct("employee_id").alias("n"))
         .collect()
     }
-    assert approx.keys() == exact.keys()
+    assert estimated.keys() == exact.keys()
     for key, n in exact.items():
         if n <= 20:
-            assert approx[key] == n
+            assert estimated[key] == n
         else:
-            assert abs(approx[key] - n) <= 0.05 * n
+            assert abs(estimated[key] - n) <= 0.05 * n
 
 
 @pytest.mark.parametrize("folder", folders())
@@ -101,3 +106,23 @@ def test_consolidated_report_matches_a_row_by_row_sum(spark):
         key = (r["employee_id"], r["month"])
         assert abs(r["worked_hours"] - worked[key]) < 1e-6
         assert abs(r["holiday_hours"] + r["leave_hours"] - credit[key]) < 1e-6
+
+
+def test_hours_rollup_has_every_subtotal(spark):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(300):
+        start = dt.datetime(2024, rng.randrange(1, 4), rng.randrange(1, 28), rng.choice([5, 20]))
+        site = rng.choice(["A", "B", None, "LEAVE"])
+        rows.append((rng.randrange(9), start, None, rng.choice([None, 1.5, 8.0]), None, None, site))
+    want = {}
+    for e, start, _, hours, _, _, site in rows:
+        if site != "LEAVE":
+            month = (start + dt.timedelta(minutes=330)).date().replace(day=1)
+            for sums in itertools.product([False, True], repeat=3):
+                key = tuple(None if over else k for over, k in zip(sums, (site, month, e))) + sums
+                total = want.setdefault(key, [[], set()])
+                total[0] += [hours] if hours is not None else []
+                total[1].add(e)
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in approx.hours_rollup(spark.createDataFrame(rows, ATTENDANCE)).collect()}
+    assert got == {k: (sum(h) if h else None, len(people)) for k, (h, people) in want.items()}

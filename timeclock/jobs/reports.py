@@ -118,3 +118,7 @@ def approx_arrival_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_heavy_devices(Tables(spark, tables_dir)["punches"])
+
+
+def hours_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.hours_rollup(_attendance(spark, tables_dir))

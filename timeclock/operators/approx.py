@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from timeclock.functions import micros_of_day, to_local
 from timeclock.operators.leave import MICROS_PER_MINUTE
+from timeclock.operators.reports import is_punched
 from timeclock.policy import DEFAULT, Policy
 
 # log2 of the HLL sketch's bucket count: about 0.8% relative error, and exact
@@ -49,3 +50,20 @@ def approx_heavy_devices(punches: DataFrame, share: float = 0.01) -> DataFrame:
     total = punches.agg(F.count(F.lit(1))).scalar()
     counts = punches.groupBy("data_source", "person_id").agg(F.count(F.lit(1)).cast("double").alias("estimated_count"))
     return counts.filter(F.col("estimated_count") > total * F.lit(share))
+
+
+def hours_rollup(attendance: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """Hours and number of people on site by facility, local month and employee, with every subtotal.
+
+    ``all_facilities``, ``all_months`` and ``all_employees`` tell what a row sums
+    over, as a facility can be NULL itself. Rows are folded per facility, month and employee first; people are
+    then counted by sketches, which merge across subtotals where exact counts would not.
+    """
+    keys = {"facility": "all_facilities", "month": "all_months", "employee_id": "all_employees"}
+    month = F.trunc(F.to_date(to_local("check_in", policy)), "month").alias("month")
+    folded = attendance.filter(is_punched(policy)).groupBy("facility", month, "employee_id").agg(F.sum("worked_hours").alias("hours"))
+    people = F.hll_sketch_estimate(F.hll_sketch_agg("person", HLL_LG_K)).alias("employees")
+    totals = folded.withColumn("person", F.col("employee_id")).cube(*keys).agg(
+        *[(F.grouping(key) == 1).alias(name) for key, name in keys.items()], F.sum("hours").alias("hours"), people
+    )
+    return totals.select(*keys, *keys.values(), "hours", "employees")
