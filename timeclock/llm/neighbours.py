@@ -20,10 +20,13 @@ from timeclock.llm.store import stored
 
 #: Vectors that the partition is learned from at most, chosen by a hash of their id.
 SAMPLE_ROWS = 10_000
-PARTS = 16
-#: Parts that each query is sent to. Vectors that hardly form clusters need most of them for a recall of 0.95.
-PROBES = 13
-#: Vectors compared in one task; larger parts are dealt out over several.
+#: Vectors in a part, while there are no more parts than the sample can tell apart. More parts are
+#: searched more sparingly.
+PART_ROWS = 1000
+PARTS = (16, 256)
+#: Queries go to as many parts as hold this share of the neighbours in the sample.
+REACHED = 0.95
+#: Vectors, and queries, compared in one task; larger parts are dealt out over several.
 GROUP_ROWS = 2000
 _LINKS = 10
 
@@ -35,6 +38,7 @@ class Router:
     centre: np.ndarray
     scale: float
     weights: np.ndarray
+    probes: int  # parts that each query is sent to
 
     def scores(self, vectors: np.ndarray) -> np.ndarray:
         return np.c_[(vectors - self.centre) / self.scale, np.ones(len(vectors))] @ self.weights
@@ -79,13 +83,27 @@ def balanced_parts(vectors: np.ndarray, graph: np.ndarray, parts: int, rounds: i
     return part
 
 
-def train_router(vectors: np.ndarray, parts: int = PARTS, steps: int = 300) -> Router:
+def parts_for(rows: int) -> int:
+    """The number of parts, a power of two, for so many vectors."""
+    return min(PARTS[1], max(PARTS[0], 1 << max(0, math.ceil(math.log2(max(1, rows) / PART_ROWS)))))
+
+
+def probes_needed(scores: np.ndarray, graph: np.ndarray) -> int:
+    """The number of most probable parts in which vectors find ``REACHED`` of their neighbours."""
+    order = np.argsort(-scores, axis=1, kind="stable")
+    place = np.argsort(order, axis=1, kind="stable")
+    found = np.take_along_axis(place, order[:, 0][graph], axis=1)
+    return int(np.quantile(found, REACHED, method="inverted_cdf")) + 1
+
+
+def train_router(vectors: np.ndarray, parts: int, steps: int = 300) -> Router:
     """Cut the sample's neighbour graph into ``parts`` (a power of two) and learn to tell them."""
     vectors = vectors.astype(np.float64)
     if len(vectors) < 20 * parts:
-        return Router(np.zeros(vectors.shape[1]), 1.0, np.zeros((vectors.shape[1] + 1, 1)))
-    part = balanced_parts(vectors, neighbour_graph(vectors, _LINKS), parts)
-    router = Router(vectors.mean(0), float(vectors.std()) or 1.0, np.zeros((vectors.shape[1] + 1, parts)))
+        return Router(np.zeros(vectors.shape[1]), 1.0, np.zeros((vectors.shape[1] + 1, 1)), 1)
+    graph = neighbour_graph(vectors, _LINKS)
+    part = balanced_parts(vectors, graph, parts)
+    router = Router(vectors.mean(0), float(vectors.std()) or 1.0, np.zeros((vectors.shape[1] + 1, parts)), parts)
     inputs, wanted = np.c_[(vectors - router.centre) / router.scale, np.ones(len(vectors))], np.eye(parts)[part]
     speed = np.zeros_like(router.weights)
     for _ in range(steps):
@@ -93,6 +111,7 @@ def train_router(vectors: np.ndarray, parts: int = PARTS, steps: int = 300) -> R
         guess /= guess.sum(1, keepdims=True)
         speed = 0.9 * speed - 0.5 * (inputs.T @ (guess - wanted) / len(inputs) + 1e-5 * router.weights)
         router.weights += speed
+    router.probes = probes_needed(router.scores(vectors), graph)
     return router
 
 
@@ -101,23 +120,23 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _train(batches):
-    """One row with the router learned from all vectors of the only partition."""
-    batches = [_matrix(batch.column(0)) for batch in batches if batch.num_rows]
-    if batches:
-        router = train_router(np.concatenate(batches))
-        values = {"centre": router.centre.tolist(), "scale": router.scale, "weights": router.weights.tolist()}
-        yield pa.RecordBatch.from_pylist([values])
-
-
 def _router(rows: DataFrame) -> Router | None:
     """A router learned in one task from ``SAMPLE_ROWS`` rows at most, those with the smallest hashes; None without rows."""
-    order = F.xxhash64("vec_id", "row")
-    share = min(1.0, 2 * SAMPLE_ROWS / max(1, rows.count()))
+    order, n_rows = F.xxhash64("vec_id", "row"), rows.count()
+    share = min(1.0, 2 * SAMPLE_ROWS / max(1, n_rows))
     likely = rows.where(order <= F.lit(int((share - 0.5) * 2**64) if share < 1 else 2**63 - 1))
     sample = likely.orderBy(order, "row").limit(SAMPLE_ROWS).select("vector")
-    found = sample.mapInArrow(_train, "centre array<double>, scale double, weights array<array<double>>").first()
-    return found and Router(np.array(found.centre), found.scale, np.array(found.weights))
+
+    def train(batches):
+        """One row with the router learned from all vectors of the only partition."""
+        batches = [_matrix(batch.column(0)) for batch in batches if batch.num_rows]
+        if batches:
+            router = train_router(np.concatenate(batches), parts_for(n_rows))
+            values = {"centre": router.centre.tolist(), "scale": router.scale, "weights": router.weights.tolist(), "probes": router.probes}
+            yield pa.RecordBatch.from_pylist([values])
+
+    found = sample.mapInArrow(train, "centre array<double>, scale double, weights array<array<double>>, probes long").first()
+    return found and Router(np.array(found.centre), found.scale, np.array(found.weights), found.probes)
 
 
 def _nearest(k: int):
@@ -138,21 +157,23 @@ def _nearest(k: int):
     return run
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, probes: int = PROBES, group_rows: int = GROUP_ROWS) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, group_rows: int = GROUP_ROWS) -> DataFrame:
     """The ``k`` vectors nearest to each query: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
-    ``vectors`` needs ``vec_id`` (bigint) and ``embedding`` (an array of numbers,
-    as long in all rows); ``is_query`` is a condition on them. ``score`` is the
+    ``vectors`` needs ``vec_id`` (bigint) and ``embedding`` (an array of numbers);
+    ``is_query`` is a condition on them. ``score`` is the
     Euclidean distance in double precision, ties go to the smaller vec_id. A row
     is no neighbour of its own, but other rows of its vec_id are. Rows without
-    id, and vectors that are null, zero, empty or hold nulls, NaN or infinities,
-    take no part. All others are indexed. With fewer than 320 vectors in the
+    id, and vectors that are null, zero, empty, hold nulls, NaN or infinities, or are
+    not as long as most others, take no part. All others are indexed. With fewer than 320 vectors in the
     sample there is one part, and results are exact.
     """
     vector = F.col("embedding").cast("array<double>")
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & usable)
     rows = stored(rows.select("vec_id", vector.alias("vector"), is_query.alias("asks"), F.monotonically_increasing_id().alias("row")), "vectors")
+    lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    rows = rows.where(F.size("vector") == (lengths.length if lengths else 0))
     router = _router(rows)
     if router is None:
         return rows.selectExpr("vec_id as query_id", "1 as rank", "vec_id", "double(0) as score")
@@ -161,21 +182,25 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, probes: int =
     def route(batches):
         for batch in batches:
             scores = router.value.scores(_matrix(batch.column(1))) if batch.num_rows else np.empty((0, 1))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :probes]
+            best = np.argsort(-scores, axis=1, kind="stable")[:, : router.value.probes]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best.tolist(), pa.list_(pa.int32()))], [*batch.schema.names, "parts"])
 
     shape = "vec_id long, vector array<double>, asks boolean, row long, parts array<int>"
     routed = stored(rows.mapInArrow(route, shape), "routed")
-    groups = routed.groupBy(F.col("parts")[0].alias("part")).agg(F.ceil(F.count("*") / group_rows).cast("int").alias("groups"))
-    groups = stored(groups, "parts")
-    group = F.pmod(F.xxhash64("row"), "groups").cast("int")
+    # Vectors and queries of a part are both cut into groups, and each two of these meet in a task.
+    sent = routed.select(F.posexplode("parts").alias("place", "part"), "asks").groupBy("part")
+    sizes = [F.greatest(F.lit(1), F.ceil(F.count_if(c) / group_rows)).cast("int") for c in (F.col("place") == 0, F.col("asks"))]
+    groups = stored(sent.agg(sizes[0].alias("groups"), sizes[1].alias("blocks")), "parts")
+    group, block = (F.pmod(F.xxhash64("row"), n).cast("int") for n in ("groups", "blocks"))
     indexed = routed.withColumn("part", F.col("parts")[0]).join(F.broadcast(groups), "part")
-    indexed = indexed.select("part", group.alias("group"), "vec_id", "vector", "row")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    indexed = indexed.select("part", group.alias("group"), every_block, "vec_id", "vector", "row")
     asked = routed.where("asks").select(
-        F.col("vec_id").alias("query_id"), F.col("row").alias("query_row"), F.col("vector").alias("query_vector"), F.explode("parts").alias("part")
+        F.col("vec_id").alias("query_id"), F.col("row").alias("query_row"), F.col("vector").alias("query_vector"), F.explode("parts").alias("part"), "row"
     )
-    asked = asked.join(F.broadcast(groups), "part").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).drop("groups")
-    pairs = asked.groupBy("part", "group").cogroup(indexed.groupBy("part", "group"))
+    asked = asked.join(F.broadcast(groups), "part").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+    asked = asked.withColumn("block", block).drop("groups", "blocks", "row")
+    pairs = asked.groupBy("part", "group", "block").cogroup(indexed.groupBy("part", "group", "block"))
     found = pairs.applyInArrow(_nearest(k), "query_id long, query_row long, vec_id long, score double")
     order = Window.partitionBy("query_row").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
