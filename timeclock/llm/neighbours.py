@@ -183,7 +183,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, group_rows: in
         for batch in batches:
             scores = router.value.scores(_matrix(batch.column(1))) if batch.num_rows else np.empty((0, 1))
             best = np.argsort(-scores, axis=1, kind="stable")[:, : router.value.probes]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best.tolist(), pa.list_(pa.int32()))], [*batch.schema.names, "parts"])
+            parts = [row if asks else row[:1] for row, asks in zip(best.tolist(), batch.column(2).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(parts, pa.list_(pa.int32()))], [*batch.schema.names, "parts"])
 
     shape = "vec_id long, vector array<double>, asks boolean, row long, parts array<int>"
     routed = stored(rows.mapInArrow(route, shape), "routed")
