@@ -217,7 +217,11 @@ def is_contaminated(found, least_share: int = 20) -> F.Column:
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, with their own columns."""
+    """The documents that are not contaminated, with their own columns.
+
+    Null and empty texts have no words and stay. Repeated rows stay or go
+    together, and without benchmark items everything stays.
+    """
     name = free_name(documents, "benchmark_hits")
     found = benchmark_hits(documents, benchmark, name)
     return found.where(~is_contaminated(F.col(name))).select(documents.columns)

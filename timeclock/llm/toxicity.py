@@ -171,6 +171,10 @@ def score_toxicity(documents: DataFrame, model: Model, name: str = "toxicity") -
 
 
 def without_toxic(documents: DataFrame, model: Model, threshold: float = 0.7) -> DataFrame:
-    """The documents that score below ``threshold``, with their own columns."""
+    """The documents that score below ``threshold``, with their own columns.
+
+    Null and empty texts score alike, as ``score_toxicity`` tells, and stay unless toxic texts
+    prevail among the labelled ones. Repeated rows stay or go together.
+    """
     name = free_name(documents, "toxicity")
     return score_toxicity(documents, model, name).where(F.col(name)["score"] < threshold).select(documents.columns)
