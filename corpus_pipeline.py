@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before kept, and every decision of
 a stage takes effect: what it rejects is gone for the next.
+
+Null and empty texts are no reason to fail or to reject: they pass the first three
+stages. Rows that repeat a text with words are near duplicates, of which
+one stays; the mix takes rows of one doc_id together. Columns that the stages
+don't know are kept, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
