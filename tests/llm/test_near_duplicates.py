@@ -4,8 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from timeclock.llm.components import connected_components
+from timeclock.llm.components import connected_components, with_smallest
 from timeclock.llm.near_duplicates import near_duplicates, one_of_each
 
 
@@ -82,3 +83,23 @@ def test_components_of_paths_and_hubs(spark):
     found = connected_components(spark.createDataFrame([*links, (None, 1)], "a long, b long"))
     linked = {n for a, b in links if a != b for n in (a, b)}
     assert {tuple(r) for r in found.collect()} == {x for x in components(links, names.values()).items() if x[0] in linked}
+
+
+def test_links_of_a_hub_are_dealt_out(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    links = spark.range(1, 100_001).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = with_smallest(links, "a", "b", "least").where("least = 1").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 4 and sum(r[1] for r in rows) == 100_000 and max(r[1] for r in rows) < 50_000
+
+
+def test_smallest_of_odd_rows(spark):
+    rows = [(1, None), (1, 5), (1, 3), (1, 3), (2, None), (None, 7)]
+    found = with_smallest(spark.createDataFrame(rows, "k long, v long"), "k", "v", "least")
+    assert sorted(found.collect(), key=str) == sorted([(1, None, 3), (1, 5, 3), (1, 3, 3), (1, 3, 3), (2, None, None)], key=str)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timeclock.llm.annotate import annotate
-from timeclock.llm.components import connected_components
+from timeclock.llm.components import connected_components, with_smallest
 from timeclock.llm.store import stored
 from timeclock.llm.words import text_blocks
 
@@ -162,5 +162,5 @@ def fingerprint_groups(documents: DataFrame, group_rows: int = GROUP_ROWS) -> Da
     linked = connected_components(groups.applyInArrow(links_within, "a long, b long"))
     rooted = prints.join(linked, F.col("print") == F.col("node"), "left").select("print", "first_id", F.coalesce("root", "print").alias("root"))
     rooted = stored(rooted, "rooted")
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return signed.join(rooted.join(names, "root").select("print", "component_id"), "print").select("doc_id", "print", "component_id")
+    named = with_smallest(rooted, "root", "first_id", "component_id").select("print", "component_id")
+    return signed.join(named, "print").select("doc_id", "print", "component_id")

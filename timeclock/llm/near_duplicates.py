@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timeclock.llm.annotate import annotate, free_name
-from timeclock.llm.components import connected_components
+from timeclock.llm.components import connected_components, with_smallest
 from timeclock.llm.store import stored
 from timeclock.llm.words import SPACED, distinct_per_text, find_words, gram_hashes, mix, text_blocks
 
@@ -169,9 +169,8 @@ def _grouped(documents: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     members = _bucket_members(texts, group_rows)
     linked = connected_components(_confirmed_links(documents, texts, members))
     linked = linked.join(texts, F.col("node") == F.col("text_key")).select("text_key", "root", "first_id")
-    names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     alone = texts.join(linked, "text_key", "left_anti").select("text_key", F.col("first_id").alias("component_id"), F.col("text_key").alias("root"))
-    ids = linked.join(names, "root").select("text_key", "component_id", "root").unionByName(alone)
+    ids = with_smallest(linked, "root", "first_id", "component_id").select("text_key", "component_id", "root").unionByName(alone)
     ids = stored(ids, "components")
     return signed.select(*others, "text_key", "n_shingles").join(ids, "text_key", "left")
 
