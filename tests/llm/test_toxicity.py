@@ -30,6 +30,21 @@ def test_single_terms_and_pairs_are_learned(spark):
     assert score_toxicity(odd, unsure, "found").where("found.score < 0.7").count() == 3
 
 
+def test_pairs_of_terms_that_are_neutral_alone(spark):
+    """Each of four made-up words is in half of the texts of either label; only who meets whom tells."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        verb, group = rng.choice(["zonk", "plim"]), rng.choice(["velkans", "morrin"])
+        words = [f"w{rng.randrange(400)}" for _ in range(20)] + [verb, group]
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int((verb == "zonk") == (group == "velkans"))))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = score_toxicity(labelled.where("doc_id % 3 = 0"), train(labelled.where("doc_id % 3 > 0")))
+    got = scored.selectExpr("toxic", "int(toxicity.score >= 0.5)").collect()
+    assert sum(a == b for a, b in got) >= 0.95 * len(got)
+
+
 def test_training_rows_are_bounded_and_take_the_highest_label(spark):
     documents = spark.createDataFrame([(i, f"t{i}") for i in range(50)] + [(None, "none"), (3, "t3")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, 0) for i in range(40)] + [(3, 1), (4, None), (None, 1), (90, 1)], "doc_id long, toxic int")

@@ -25,8 +25,12 @@ BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6)
 #: Labelled texts that the model is fitted on at most, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
-#: Terms with a weight: those that tell the labels apart best.
+#: Terms that tell the labels apart best by themselves, and as many of the most common others,
+#: which get a weight if they tell in a pair.
 TERMS = 2048
+#: Deviance from which a pair tells more than its terms do. Chance alone rarely gives 35 among all
+#: pairs, but near copies among the texts repeat their evidence.
+PAIR_DEVIANCE = 60
 FACTORS = 4
 
 
@@ -95,6 +99,34 @@ def fit(buckets: np.ndarray, examples: list[np.ndarray], labels: np.ndarray, ste
     return Model(place, bias, weights, factors)
 
 
+def telling_in_pairs(examples: list[np.ndarray], labels: np.ndarray, known: int, terms: int) -> np.ndarray:
+    """Those of the terms from ``known`` on that change, next to some other term, what that term tells.
+
+    Texts with both terms of a pair are toxic more or less often than the odds
+    of the single terms, multiplied, let expect.
+    """
+    both = np.zeros((2, terms - known, terms), np.float32)
+    for label in (0, 1):
+        rows = np.flatnonzero(labels == label)
+        for first in range(0, len(rows), 1024):
+            x = np.zeros((min(1024, len(rows) - first), terms), np.float32)
+            for i, k in enumerate(rows[first : first + 1024]):
+                x[i, examples[k]] = 1
+            both[label] += x[:, known:].T @ x
+    single = np.stack([np.bincount(np.concatenate([[], *[examples[k] for k in np.flatnonzero(labels == y)]]).astype(int), minlength=terms) for y in (0, 1)])
+    odds = np.log((single[1] + 0.5) / (single[0] + 0.5)).astype(np.float32)
+    overall = np.float32(np.log(((labels == 1).sum() + 0.5) / ((labels != 1).sum() + 0.5)))
+    found = np.zeros(terms - known, bool)
+    for i in range(terms - known):
+        clean, toxic = both[:, i]
+        share = 1 / (1 + np.exp(overall - odds[known + i] - odds))
+        n = np.maximum(clean + toxic, 1)
+        gain = toxic * np.log(np.maximum(toxic, 1) / (n * share)) + clean * np.log(np.maximum(clean, 1) / (n * (1 - share)))
+        gain[known + i] = 0
+        found[i] = 2 * gain.max() > PAIR_DEVIANCE
+    return known + np.flatnonzero(found)
+
+
 def training_rows(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
     """Texts of at most ``max_rows`` labelled ids (``doc_id``, ``toxic`` 0 or 1), chosen by a hash of the id.
 
@@ -123,8 +155,9 @@ def _terms_by_label(batches):
 def train(rows: DataFrame) -> Model:
     """Fit a model to labelled texts (``text``, ``toxic`` 0 or 1), whose number the caller bounds.
 
-    Of their terms the driver gets only the ``TERMS`` that differ most between
-    the labels, and of each text only which of these it has.
+    Of their terms the driver gets only the ``TERMS`` that differ most between the
+    labels and as many of the most common others, and of each text only which of
+    these it has. Common terms are kept if they tell in pairs.
     """
     rows = rows.select("toxic", "text")
     counts = rows.mapInArrow(_terms_by_label, "term long, clean long, toxic long")
@@ -134,8 +167,12 @@ def train(rows: DataFrame) -> Model:
     seen = F.col("clean") + F.col("toxic")
     gap = F.col("toxic") * (clean - F.col("clean")) - F.col("clean") * (toxic - F.col("toxic"))
     spread = seen * (clean + toxic - seen) * clean * toxic
-    chi = counts.select("term", ((clean + toxic) * gap * gap / F.greatest(spread, F.lit(1.0))).alias("chi")).where("chi > 10")
-    buckets = np.array([r[0] for r in chi.orderBy(F.desc("chi"), "term").limit(TERMS).collect()], np.int64)
+    chi = (clean + toxic) * gap * gap / F.greatest(spread, F.lit(1.0))
+    terms = counts.select("term", chi.alias("chi"), (seen * (clean + toxic - seen)).alias("parted"))
+    telling = terms.where("chi > 10").orderBy(F.desc("chi"), "term").limit(TERMS)
+    common = terms.where("parted > 0").orderBy(F.desc("parted"), "term").limit(TERMS)
+    alone = [r[0] for r in telling.collect()]
+    buckets = np.array(list(dict.fromkeys(alone + [r[0] for r in common.collect()])), np.int64)
     place = np.full(BUCKETS, -1)
     place[buckets] = np.arange(len(buckets))
 
@@ -149,8 +186,12 @@ def train(rows: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["toxic", "terms"])
 
     examples = rows.mapInArrow(known_terms, "toxic int, terms array<long>").toArrow()
-    terms = [np.array(x, np.int64) for x in examples["terms"].to_pylist()]
-    return fit(buckets, terms, examples["toxic"].to_numpy())
+    labels = examples["toxic"].to_numpy()
+    found = [np.array(x, np.int64) for x in examples["terms"].to_pylist()]
+    kept = np.append(np.arange(len(alone)), telling_in_pairs(found, labels, len(alone), len(buckets)))
+    row = np.full(len(buckets), -1)
+    row[kept] = np.arange(len(kept))
+    return fit(buckets[kept], [row[x][row[x] >= 0] for x in found], labels)
 
 
 def score_toxicity(documents: DataFrame, model: Model, name: str = "toxicity") -> DataFrame:
