@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+import string
 
 from pyspark.sql import functions as F
 
@@ -56,6 +57,23 @@ def test_random_strings_are_told_from_text(spark):
     assert len(told & secret) >= 0.9 * len(secret) and len(told - secret) <= 0.05 * len(told)
 
 
+def test_random_letters_are_told_from_names_in_code(spark):
+    rng = random.Random(10)
+    parts = "get set user account by identifier from remote service with default timeout and retry policy message handler".split()
+    rows, secret = [(0, "see kJxQmWvRtYpLzNbHcGdFsA here")], {0}
+    for i in range(1, 1500):
+        if i % 3 == 0:
+            word = "".join(rng.choice(string.ascii_letters) for _ in range(rng.choice([22, 32, 48])))
+            secret.add(i)
+        else:
+            some = [rng.choice(parts) for _ in range(7)]
+            word = rng.choice(["".join(x.title() for x in some), "_".join(some), "/".join(some), "".join(some), "-".join(some).upper()])
+        rows.append((i, f"see {word} here"))
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    told = {r.doc_id for r in found if r.spans}
+    assert 0 in told and len(told & secret) >= 0.9 * len(secret) and len(told - secret) <= 0.05 * len(told)
+
+
 def test_running_ends_of_long_arrays(spark):
     for n in (0, 1, 255, 256, 257, 1000):
         sizes = F.slice(F.sequence(F.lit(1), F.lit(1001)).cast("array<bigint>"), 1, n)

@@ -2,7 +2,7 @@
 
 Known forms are found by pattern. Other long strings go through a battery of
 tests: are all characters of their encoding equally frequent, are high and low
-ones as mixed, are neighbours as independent as in random data? Strings that
+ones as mixed, are neighbours as unlike as in random data? Strings that
 fail are no secrets. How strict the tests are is set for each length by false
 discovery control, as long strings are many and easily told, short ones not.
 
@@ -27,16 +27,18 @@ CANDIDATE = "[A-Za-z0-9+/_-]{20,}+"
 #: Share of random strings among those that the tests turn away, at most.
 FALSE_DISCOVERIES = 0.05
 
-#: Encodings from the narrowest: name, pattern, characters in order.
+#: Encodings from the narrowest: name, pattern, characters in order. Letters of one case belong to
+#: none: at this length compound words can't be told from them.
 ENCODINGS = [
     ("hex", "^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", "0123456789abcdef"),
     ("upper_hex", "^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF"),
     ("base32", "^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("upper", "^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("lower", "^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("letters", "^(?=.*[A-Z])(?=.*[a-z])[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     (
         "base64",
-        "^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+$",
+        "^(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+$",
         "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz",
     ),
 ]
@@ -122,17 +124,15 @@ def randomness(found: Column, alphabet: Column) -> Column:
     uneven = _tail((k / n * total(squares) - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n))
 
     def runs(high: Column) -> Column:
-        """Whether characters of the alphabet's upper half come in too few or too many runs."""
+        """Whether characters of the alphabet's halves come in few long runs, as in names, where capitals are rare."""
         changes = total(F.zip_with(F.slice(high, 1, F.size(high) - 1), F.slice(high, 2, F.size(high) - 1), lambda a, b: F.abs(a - b)))
-        mean = _let(total(high), lambda ups: 2 * ups * (n - ups) / n)
-        z = _let(mean, lambda m: F.abs(changes - m) / F.sqrt(F.greatest(m * (m - 1) / (n - 1), F.lit(1e-9))))
-        return 2 * _tail(z)
+        return _tail((n - 1 - 2 * changes) / F.sqrt(n - 1))
 
     def serial(values: Column) -> Column:
-        """Whether neighbours are correlated."""
+        """Whether neighbours are alike."""
         products = F.zip_with(F.slice(values, 1, F.size(values) - 1), F.slice(values, 2, F.size(values) - 1), lambda a, b: a * b)
         spread = F.greatest(total(F.transform(values, lambda x: x * x)), F.lit(1e-9))
-        return 2 * _tail(F.abs(total(products) / spread) * F.sqrt(n))
+        return _tail(total(products) / spread * F.sqrt(n))
 
     def battery(codes: Column) -> Column:
         halves = _let(F.transform(codes, lambda x: F.when(x * 2 > k, 1.0).otherwise(0.0)), runs)
