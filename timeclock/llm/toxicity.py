@@ -169,11 +169,12 @@ def train(rows: DataFrame) -> Model:
     spread = seen * (clean + toxic - seen) * clean * toxic
     chi = (clean + toxic) * gap * gap / F.greatest(spread, F.lit(1.0))
     terms = counts.select("term", chi.alias("chi"), (seen * (clean + toxic - seen)).alias("parted"))
+    terms = stored(terms, "terms")
     telling = terms.where("chi > 10").orderBy(F.desc("chi"), "term").limit(TERMS)
     common = terms.where("parted > 0").orderBy(F.desc("parted"), "term").limit(TERMS)
     alone = [r[0] for r in telling.collect()]
     buckets = np.array(list(dict.fromkeys(alone + [r[0] for r in common.collect()])), np.int64)
-    place = np.full(BUCKETS, -1)
+    place = np.full(BUCKETS, -1, np.int32)
     place[buckets] = np.arange(len(buckets))
 
     def known_terms(batches):
@@ -183,9 +184,9 @@ def train(rows: DataFrame) -> Model:
                 terms, texts = hashed_terms(block)
                 terms, texts = place[terms][place[terms] >= 0], texts[place[terms] >= 0]
                 found += np.split(terms, np.searchsorted(texts, np.arange(1, len(block))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["toxic", "terms"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["toxic", "terms"])
 
-    examples = rows.mapInArrow(known_terms, "toxic int, terms array<long>").toArrow()
+    examples = rows.mapInArrow(known_terms, "toxic int, terms array<int>").toArrow()
     labels = examples["toxic"].to_numpy()
     found = [np.array(x, np.int64) for x in examples["terms"].to_pylist()]
     kept = np.append(np.arange(len(alone)), telling_in_pairs(found, labels, len(alone), len(buckets)))
