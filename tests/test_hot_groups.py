@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from timeclock.operators import pairing
+from timeclock.operators import ordering, pairing
 from timeclock.policy import DEFAULT
 from timeclock.sources.tables import read_table
 from tests.support import tables_dir
@@ -79,3 +79,13 @@ def test_successors_recomputed_from_bare_events_match(spark):
     assert rows(validation.hours_revalidate_range(attendance, bare, on)) == rows(
         validation.hours_revalidate_range(attendance, events)
     )
+
+
+def test_large_tables_are_paired_in_more_tasks(spark, monkeypatch):
+    punches = read_table(spark, tables_dir("sf0.001"), "punches")
+    plain = pairing.source_sessions(punches, "MSSQL")
+    monkeypatch.setattr(ordering, "TASK_ROWS", 100)
+    usable = pairing.punch_hours_filter(punches.filter("data_source = 'MSSQL'"))
+    spread = pairing.source_sessions(punches, "MSSQL")
+    assert spread.rdd.getNumPartitions() == -(-usable.count() // 100) > plain.rdd.getNumPartitions()
+    assert rows(spread) == rows(plain)

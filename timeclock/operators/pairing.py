@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeclock.functions import hours_between, is_blank, to_utc
-from timeclock.operators.ordering import broadcast_if_small, hot_keys, join_group, with_positions
+from timeclock.operators.ordering import broadcast_if_small, hot_keys, join_group, split_groups, with_positions
 from timeclock.policy import DEFAULT, Policy
 
 GROUP = ["data_source", "person_id", "day"]
@@ -119,13 +119,9 @@ def mark_kept(punches: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     when it is the source's exit token. Ordinary groups use windows on one
     shared partitioning; groups above the hot threshold use range positions.
     """
-    grouped = with_day(punches)
-    hot = hot_groups(grouped, policy)
-    if hot is None:
-        return _flags_by_windows(grouped, policy)
-    normal = _flags_by_windows(join_group(grouped, hot, GROUP, "left_anti"), policy)
-    heavy = _flags_by_ranges(join_group(grouped, hot, GROUP, "left_semi"), policy)
-    return normal.unionByName(heavy)
+    normal, heavy = split_groups(with_day(punches), GROUP, policy.hot_group_rows)
+    flagged = _flags_by_windows(normal, policy)
+    return flagged if heavy is None else flagged.unionByName(_flags_by_ranges(heavy, policy))
 
 
 def punch_run_collapse(punches: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
@@ -168,19 +164,15 @@ def punch_pairing(punches: DataFrame, in_token: str, out_token: str, policy: Pol
     aggregates on (group, k), which the window partitioning already
     satisfies, so the chain costs one exchange.
     """
-    grouped = with_day(punches)
-    hot = hot_groups(grouped, policy)
+    normal, heavy = split_groups(with_day(punches), GROUP, policy.hot_group_rows)
     usable = F.col("direction").isin(in_token, out_token)
 
     def kept(flags: DataFrame) -> DataFrame:
         return flags.filter(~F.col("__collapsed") & ~F.col("__leading_out") & usable)
 
-    if hot is None:
-        numbered = _number_by_windows(kept(_flags_by_windows(grouped, policy)))
-    else:
-        normal = _number_by_windows(kept(_flags_by_windows(join_group(grouped, hot, GROUP, "left_anti"), policy)))
-        heavy = _number_by_ranges(kept(_flags_by_ranges(join_group(grouped, hot, GROUP, "left_semi"), policy)))
-        numbered = normal.unionByName(heavy)
+    numbered = _number_by_windows(kept(_flags_by_windows(normal, policy)))
+    if heavy is not None:
+        numbered = numbered.unionByName(_number_by_ranges(kept(_flags_by_ranges(heavy, policy))))
     is_in = F.col("direction") == F.lit(in_token)
     is_out = ~is_in
     sessions = numbered.groupBy(*GROUP, "k").agg(
@@ -199,14 +191,10 @@ def _paired_outcomes(punches: DataFrame, policy: Policy) -> DataFrame:
     end = F.when(~lost & (F.col("direction") == _in_token(policy)), F.lit("entry")).when(
         ~lost & (F.col("direction") == _out_token(policy)), F.lit("exit")
     )
-    grouped = with_day(punches)
-    hot = hot_groups(grouped, policy)
-    if hot is None:
-        numbered = _number_by_windows(_flags_by_windows(grouped, policy).withColumn("__end", end), "__end")
-    else:
-        normal = _flags_by_windows(join_group(grouped, hot, GROUP, "left_anti"), policy).withColumn("__end", end)
-        heavy = _flags_by_ranges(join_group(grouped, hot, GROUP, "left_semi"), policy).withColumn("__end", end)
-        numbered = _number_by_windows(normal, "__end").unionByName(_number_by_ranges(heavy, "__end"))
+    normal, heavy = split_groups(with_day(punches), GROUP, policy.hot_group_rows)
+    numbered = _number_by_windows(_flags_by_windows(normal, policy).withColumn("__end", end), "__end")
+    if heavy is not None:
+        numbered = numbered.unionByName(_number_by_ranges(_flags_by_ranges(heavy, policy).withColumn("__end", end), "__end"))
     # At most one entry, one exit and one lost punch share a number.
     same_number = Window.partitionBy(*GROUP, "k")
     entry = F.max(F.when(F.col("__end") == "entry", F.col("id"))).over(same_number)
