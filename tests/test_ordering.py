@@ -1,6 +1,9 @@
 """Order-preserving positions: unique, consecutive and in order, copies included."""
 
+from timeclock import session
 from timeclock.operators.ordering import number_within, with_positions
+from timeclock.sources.tables import read_table
+from tests.support import tables_dir
 
 
 def test_positions_follow_the_order_and_split_copies(spark):
@@ -20,3 +23,19 @@ def test_number_within_hot_and_ordinary_groups_agree(spark):
     split = number_within(df, ["g"], ["i"], "n", 6).collect()
     assert sorted(tuple(r) for r in plain) == sorted(tuple(r) for r in split)
     assert all(r["n"] == r["i"] + 1 for r in split)
+
+
+def test_large_tables_are_shuffled_over_more_tasks(spark, monkeypatch):
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    try:
+        rows = read_table(spark, tables_dir("sf0.001"), "attendance").count()
+        assert spark.conf.get(partitions) == before
+        monkeypatch.setattr(session, "TASK_ROWS", rows // 50)
+        read_table(spark, tables_dir("sf0.001"), "attendance")
+        assert int(spark.conf.get(partitions)) >= 50
+        # A smaller table read later leaves the number as it is.
+        session.deal_shuffles(spark, 1)
+        assert int(spark.conf.get(partitions)) >= 50
+    finally:
+        spark.conf.set(partitions, before)
