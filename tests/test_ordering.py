@@ -1,9 +1,10 @@
 """Order-preserving positions: unique, consecutive and in order, copies included."""
 
 from timeclock import session
-from timeclock.operators.ordering import number_within, with_positions
+from timeclock.operators import ordering
+from timeclock.operators.ordering import number_within, split_groups, with_positions
+from timeclock.schemas import ATTENDANCE
 from timeclock.sources.tables import read_table
-from tests.support import tables_dir
 
 
 def test_positions_follow_the_order_and_split_copies(spark):
@@ -25,17 +26,32 @@ def test_number_within_hot_and_ordinary_groups_agree(spark):
     assert all(r["n"] == r["i"] + 1 for r in split)
 
 
-def test_large_tables_are_shuffled_over_more_tasks(spark, monkeypatch):
+def test_large_tables_are_shuffled_over_more_tasks(spark, monkeypatch, tmp_path):
     partitions = "spark.sql.shuffle.partitions"
     before = spark.conf.get(partitions)
+    rows = [(i, None, None, None, None, None, None) for i in range(100)]
+    spark.createDataFrame(rows, ATTENDANCE).write.parquet(f"{tmp_path}/attendance.parquet")
     try:
-        rows = read_table(spark, tables_dir("sf0.001"), "attendance").count()
+        read_table(spark, str(tmp_path), "attendance")
         assert spark.conf.get(partitions) == before
-        monkeypatch.setattr(session, "TASK_ROWS", rows // 50)
-        read_table(spark, tables_dir("sf0.001"), "attendance")
-        assert int(spark.conf.get(partitions)) >= 50
+        monkeypatch.setattr(session, "TASK_ROWS", 2)
+        read_table(spark, str(tmp_path), "attendance")
+        assert spark.conf.get(partitions) == "50"
         # A smaller table read later leaves the number as it is.
         session.deal_shuffles(spark, 1)
-        assert int(spark.conf.get(partitions)) >= 50
+        assert spark.conf.get(partitions) == "50"
+    finally:
+        spark.conf.set(partitions, before)
+
+
+def test_groups_stay_dealt_where_shuffles_have_many_partitions(spark, monkeypatch):
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    monkeypatch.setattr(ordering, "TASK_ROWS", 100)
+    try:
+        spark.conf.set(partitions, "64")
+        ordinary, hot = split_groups(spark.range(1000), ["id"], 1000)
+        assert hot is None
+        assert ordinary.rdd.getNumPartitions() == 10
     finally:
         spark.conf.set(partitions, before)
