@@ -3,8 +3,12 @@
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
-from timeclock.llm.collocations import collocations
+import numpy as np
+
+from timeclock.llm.collocations import _frequent_pairs, collocations
+from timeclock.session import ensure_checkpoint_dir
 
 
 def expected(rows, min_count, top):
@@ -43,5 +47,15 @@ def test_phrases_equal_a_plain_count(spark):
         assert got == expected(rows, min_count, top) and len(got) > 20
 
 
+def test_frequent_pairs_are_found_without_a_table_of_all_pairs(spark):
+    stored = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    before = set(stored.glob("pairs-*"))
+    # Seven pairs occur in every text, one in all but one, the others once.
+    texts = [("en", f"a b c d e f g h. x{i} y{i} z{i}" + (". k l" if i else "")) for i in range(20)]
+    documents = spark.createDataFrame(texts, "lang string, text string").repartition(5)
+    assert [int(np.unpackbits(_frequent_pairs(documents, n)).sum()) for n in (19, 20, 21)] == [8, 7, 0]
+    assert set(stored.glob("pairs-*")) == before
+
+
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0

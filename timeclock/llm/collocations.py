@@ -29,7 +29,9 @@ UNDETERMINED = "und"
 
 #: Bits that tell pairs of words that may be frequent: 8 MB for each task, whatever the size of the corpus.
 PAIR_BITS = 1 << 26
-_BITMAP_BITS = 1 << 15
+#: They are found in maps of so many bits. The code of a pair has its map in front, then 32 bits that end in its bit.
+_MAP_BITS = 1 << 15
+_MAPS = PAIR_BITS // _MAP_BITS
 
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _PIECE_END = np.array([b in b".,;:!?\x0a\x0b\x0c\x0d" for b in range(256)])
@@ -53,7 +55,7 @@ class _Block:
         ends = np.frombuffer(ends, np.int64)[: len(self.words) + 1]
         hashes = hash_words(np.frombuffer(letters, np.uint8), ends[:-1], ends[1:], lower=False)[self.codes]
         self.pairs = mix(hashes ^ np.uint64(zlib.crc32(lang.encode()))) + np.append(hashes[1:], np.uint64(0))
-        self.pairs = (mix(self.pairs) >> np.uint64(1)).astype(np.int64)
+        self.pairs = (mix(self.pairs) % np.uint64(_MAPS << 32)).astype(np.int64)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Block]]:
@@ -67,20 +69,31 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Block]]:
                     yield lang.as_py(), found
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, block in _blocks(batches):
-        pairs, n = np.unique(block.pairs[block.followed], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
+    """A bit for each pair of words, by map, set for all pairs that occur ``min_count`` times, and few others.
 
+    Nearly all pairs are rare, so they are not counted as rows: each map gets the codes
+    of its pairs as packed numbers, and one that stands there often enough is frequent.
+    """
 
-def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bit for each hash of a pair of words, set for all pairs that occur ``min_count`` times, and few others."""
-    pairs = texts.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    pairs = stored(pairs.where(F.col("n") >= min_count).select("pair"), "pairs")
-    place = F.col("pair").bitwiseAND(F.lit(PAIR_BITS - 1))
-    within = place.bitwiseAND(F.lit(_BITMAP_BITS - 1))
-    maps = pairs.groupBy(F.floor(place / _BITMAP_BITS).alias("map")).agg(F.bitmap_construct_agg(within).alias("bits"))
-    bits = np.zeros((PAIR_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in _blocks(batches):
+            pairs, n = np.unique(block.pairs[block.followed], return_counts=True)
+            pairs = np.repeat(pairs, np.minimum(n, min_count))
+            bounds = np.searchsorted(pairs, np.arange(_MAPS + 1) << 32)
+            offsets, codes = pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(pairs.astype(np.uint32))
+            rows = [pa.array(np.arange(_MAPS, dtype=np.int32)), pa.Array.from_buffers(pa.binary(), _MAPS, [None, offsets, codes])]
+            yield pa.RecordBatch.from_arrays(rows, ["map", "codes"]).filter(pa.array(np.diff(bounds) > 0))
+
+    def frequent(pairs: pa.Table) -> pa.Table:
+        codes = np.sort(np.frombuffer(b"".join(pairs["codes"].to_pylist()), np.uint32))
+        often = codes[min_count - 1 :][codes[min_count - 1 :] == codes[: max(0, len(codes) - min_count + 1)]]
+        bits = np.zeros(_MAP_BITS, bool)
+        bits[often % _MAP_BITS] = True
+        return pa.table({"map": pairs["map"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
+
+    maps = texts.mapInArrow(packed, "map int, codes binary").groupBy("map").applyInArrow(frequent, "map int, bits binary")
+    bits = np.zeros((_MAPS, _MAP_BITS // 8), np.uint8)
     for row in maps.collect():
         bits[row["map"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.ravel()
@@ -98,7 +111,7 @@ def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, block in _blocks(batches):
-            place = block.pairs & (PAIR_BITS - 1)
+            place = (block.pairs >> 32) * _MAP_BITS + block.pairs % _MAP_BITS
             goes_on = block.followed & (frequent.value[place >> 3] >> (place & 7) & 1).astype(bool)
             single = np.bincount(block.codes[~goes_on], minlength=len(block.words))
             seen = np.flatnonzero(single)
