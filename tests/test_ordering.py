@@ -44,6 +44,24 @@ def test_large_tables_are_shuffled_over_more_tasks(spark, monkeypatch, tmp_path)
         spark.conf.set(partitions, before)
 
 
+def test_shuffles_of_large_tables_are_not_joined_into_a_few_tasks(spark, monkeypatch):
+    partitions, joined = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(partitions), spark.conf.get(joined)
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    try:
+        spark.conf.set(joined, "64m")
+        session.deal_shuffles(spark, 100)
+        assert spark.conf.get(joined) == "64m"
+        # Also where the session has partitions enough.
+        spark.conf.set(partitions, "200")
+        session.deal_shuffles(spark, 1000)
+        assert int(spark.conf.get(joined).removesuffix("b")) == session.TASK_BYTES
+        assert spark.conf.get(partitions) == "200"
+    finally:
+        spark.conf.set(partitions, before[0])
+        spark.conf.set(joined, before[1])
+
+
 def test_groups_stay_dealt_where_shuffles_have_many_partitions(spark, monkeypatch):
     partitions = "spark.sql.shuffle.partitions"
     before = spark.conf.get(partitions)
