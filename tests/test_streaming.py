@@ -120,3 +120,18 @@ def test_late_punches_pair_their_day_anew(spark):
         )
         assert rows(sessions.current_sessions(spark, out + "/state")) == rows(expected)
         assert expected.count() == count
+
+
+def test_sessions_are_stored_as_rows_and_touched_days_are_marked(spark):
+    # Made-up punches of one card; a day is never gathered into one value to be written.
+    at = lambda h: dt.datetime(2024, 1, 10, h)
+    hours = [(9, "in"), (12, "out"), (13, "in"), (17, "out")]
+    punches = [(i, at(h), 7, None, way, "MSSQL", "A", None) for i, (h, way) in enumerate(hours)]
+    employees = spark.createDataFrame([(1, "E1", "a", True, 1)], EMPLOYEES)
+    enrolments = spark.createDataFrame([(7, "e 1")], ENROLMENTS)
+    landing, out = scratch() + "/landing", scratch()
+    spark.createDataFrame(punches, PUNCHES).coalesce(1).write.parquet(landing)
+    sessions.start_session_maintenance(spark, landing, enrolments, employees, out + "/state", out + "/ckpt").awaitTermination()
+    stored = spark.read.parquet(out + "/state/sessions").select("person_id", "day", "punch_id", "batch")
+    day = dt.date(2024, 1, 10)
+    assert sorted(stored.collect(), key=str) == [(7, day, 0, 0), (7, day, 2, 0), (7, day, None, 0)]
