@@ -135,6 +135,20 @@ def test_staged_load_clears_old_errors_and_maps_by_enrolment(spark, base_tables)
     assert accepted + rejected == offered
 
 
+def test_loads_write_the_new_identities_once(spark, base_tables):
+    # The file is made up for the test.
+    loads = {
+        "MSACCESS": lambda run_dir: load_csv_feed(spark, base_tables, write_csv(P1), run_dir),
+        "MSSQL": lambda run_dir: load_staged_feed(spark, base_tables, run_dir),
+    }
+    for source, load in loads.items():
+        run_dir = scratch() + "/once"
+        stored = load(run_dir).tables["identity_map"].filter(F.col("data_source") == source)
+        written = spark.read.parquet(f"{run_dir}/stage/identities.parquet")
+        assert written.count() == 1
+        assert written.select(*stored.columns).collect() == stored.collect()
+
+
 def test_i1_to_i3_identity_rules(spark):
     employees = spark.createDataFrame(
         [(1, "E001", "a", True, 1), (2, "E 001", "b", True, 2), (3, "E009", "c", False, 3), (4, "", "d", True, 4)], EMPLOYEES
